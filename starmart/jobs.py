@@ -9,10 +9,17 @@ back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart import sinks, sources
 from starmart.operators.lookup import checked_small
-from starmart.plans import reports, star
+from starmart.plans import history, legacy, models, network, quality, refresh, reports, sketches, star
+from starmart.schemas import LANDING_SCHEMA, LEGACY_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from starmart.session import work_dir
+from starmart.streaming import landing_watch, late, streams
 from starmart.tables import TripTables
 
 
@@ -189,3 +196,243 @@ def charge_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def refund_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.refund_summary(_t(spark, root).trips())
+
+
+def trips_with_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Every record with pickup and drop-off borough and zone."""
+    t = _t(spark, root)
+    return reports.trips_with_zones(t.trips(), t.zones())
+
+
+# Older layout and checks ---------------------------------------------------
+
+
+def conform_legacy_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Older-layout records conformed and written in the current layout; unreadable rows quarantined.
+
+    Writes the conformed rows and the quarantine below a new run folder and
+    returns the conformed rows read back.
+    """
+    conformed, quarantine = sources.conform_legacy_trips(_t(spark, root).legacy())
+    out = work_dir(spark, "conform_legacy_trips")
+    conformed.write.mode("overwrite").partitionBy("file_month").parquet(f"{out}/conformed")
+    quarantine.write.mode("overwrite").partitionBy("file_month").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/conformed").select(*TRIP_COLUMNS)
+
+
+def legacy_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Fact table of the older-layout files after conforming them."""
+    return legacy.legacy_fact_table(_t(spark, root).legacy())
+
+
+def resolve_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct older trips with keys resolved against dimensions built from current trips."""
+    t = _t(spark, root)
+    return legacy.resolve_dimension_keys(t.legacy(), t.trips(), t.zones())
+
+
+def validate_trip_records(spark: SparkSession, root: str) -> DataFrame:
+    """Violations per rule over all records."""
+    t = _t(spark, root)
+    return quality.validate_trip_records(t.trips(), t.zones())
+
+
+def cumulative_zone_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Every zone used in either layout, with lookup names, first and last month and uses."""
+    t = _t(spark, root)
+    return history.cumulative_zone_dim(t.trips(), legacy.legacy_trips(t.legacy()), t.zones())
+
+
+# Landing, staging and publishing -------------------------------------------
+
+# The month the landing jobs are run for (a partial download exists for the next one).
+AS_OF = "2023-07"
+
+
+def scan_latest_month(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Records of the newest monthly file not later than ``as_of``."""
+    t = _t(spark, root)
+    return sources.scan_latest_month(t.trips(), t.landing(), as_of)
+
+
+def stage_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF, first_as_of: str = "2023-03") -> DataFrame:
+    """Stages the month for ``first_as_of``, then for ``as_of`` at the same location, and reads it back."""
+    t = _t(spark, root)
+    location = f"{work_dir(spark, 'stage_snapshot')}/staging"
+    for month in (first_as_of, as_of):
+        sinks.stage_snapshot(sources.scan_latest_month(t.trips(), t.landing(), month), location)
+    return spark.read.parquet(location).select(*TRIP_COLUMNS)
+
+
+def sink_replace_table(spark: SparkSession, root: str) -> DataFrame:
+    """Writes January 2023 whole, then replaces the target with four columns of December 2024, and reads it back."""
+    trips = _t(spark, root).trips()
+    target = f"{work_dir(spark, 'sink_replace_table')}/target"
+    sinks.replace_table(trips.where(F.col("file_month") == "2023-01"), target)
+    second = trips.where(F.col("file_month") == "2024-12").select("src_pos", "file_month", "PULocationID", "total_amount")
+    sinks.replace_table(second, target)
+    return spark.read.parquet(target)
+
+
+def _namespace(name: str) -> str:
+    return f"{name}_{uuid.uuid4().hex[:10]}"
+
+
+def publish_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the six star-schema tables of all trips into a new namespace and reports their row counts."""
+    t = _t(spark, root)
+    trips = t.trips()
+    base = work_dir(spark, "publish_tables")
+    keyed = _materialise(spark, star.keyed_trips(trips), f"{base}/keyed")
+    tables = star.star_schema(trips, t.zones(), keyed=keyed)
+    return sinks.publish_tables(spark, tables, _namespace("starmart"), location=f"{base}/warehouse")
+
+
+def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` to ``path`` and returns it read back, cutting its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def refresh_star_schema(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Full refresh for ``as_of``: choose the month, stage it, build and publish the six tables."""
+    t = _t(spark, root)
+    return refresh.refresh(spark, t.trips(), t.landing(), t.zones(), as_of, work_dir(spark, "refresh_star_schema"),
+                           _namespace("starmart_refresh"))
+
+
+# History ---------------------------------------------------------------------
+
+
+def month_partitioned_history(spark: SparkSession, root: str) -> DataFrame:
+    """Loads every month into a history table partitioned by file month and reads it back."""
+    path = f"{work_dir(spark, 'month_partitioned_history')}/history"
+    history.load_months(_t(spark, root).trips(), path)
+    return history.read_history(spark, path)
+
+
+def backfill_history(spark: SparkSession, root: str) -> DataFrame:
+    """Loads every listed month of both layouts into one history, resumably, and reports per-month counts."""
+    t = _t(spark, root)
+    base = work_dir(spark, "backfill_history")
+    return history.backfill(spark, t.landing(), t.trips(), t.legacy(), f"{base}/history", f"{base}/progress",
+                            f"{base}/quarantine")
+
+
+# Streams -------------------------------------------------------------------
+
+
+def _trip_stream(spark: SparkSession, root: str, name: str = "trip_records", schema=None):
+    return streams.read_stream(spark, root, f"{name}.parquet", schema or TRIP_SCHEMA)
+
+
+def stream_dedup_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trips of the arriving records, once the stream is drained."""
+    base = work_dir(spark, "stream_dedup_trips")
+    return streams.stream_dedup(spark, _trip_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
+
+
+def stream_star_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Fact table fed by the arriving records, once the stream is drained."""
+    base = work_dir(spark, "stream_star_ingest")
+    fact = streams.stream_star_ingest(spark, _trip_stream(spark, root), _t(spark, root).zones(), f"{base}/out",
+                                      f"{base}/checkpoint")
+    return fact.select("src_pos", "trip_id", "datetime_id", *[c for c in fact.columns if c not in ("src_pos", "trip_id", "datetime_id")])
+
+
+def stream_zone_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly pickups per zone over the arriving records, once the stream is drained."""
+    base = work_dir(spark, "stream_zone_hourly_counts")
+    return streams.stream_zone_hourly_counts(spark, _trip_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
+
+
+def stream_borough_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue per pickup borough over the arriving records, once the stream is drained."""
+    base = work_dir(spark, "stream_borough_revenue")
+    return streams.stream_borough_revenue(spark, _trip_stream(spark, root), _t(spark, root).zones(), f"{base}/out",
+                                          f"{base}/checkpoint")
+
+
+def stream_late_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose pickup lies more than a day before the latest pickup seen earlier in the stream."""
+    base = work_dir(spark, "stream_late_records")
+    return late.stream_late_records(spark, _trip_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
+
+
+def stream_quarantine_legacy(spark: SparkSession, root: str) -> DataFrame:
+    """Older-layout records with unreadable timestamps, once the stream is drained."""
+    base = work_dir(spark, "stream_quarantine_legacy")
+    src = streams.read_stream(spark, root, "trip_records_legacy.parquet", LEGACY_SCHEMA)
+    return streams.stream_quarantine_legacy(spark, src, f"{base}/out", f"{base}/checkpoint")
+
+
+def watch_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly files picked up from the landing listing, each loaded once, in landing order."""
+    base = work_dir(spark, "watch_landing_folder")
+    listing = streams.read_stream(spark, root, "landing_files.parquet", LANDING_SCHEMA)
+    return landing_watch.watch(spark, listing, _t(spark, root).trips(), f"{base}/out", f"{base}/checkpoint")
+
+
+def zone_idle_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Busy periods per pickup zone separated by more than thirty minutes without a pickup."""
+    return reports.zone_idle_sessions(_t(spark, root).trips())
+
+
+# Network ---------------------------------------------------------------------
+
+
+def zone_flow_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return network.zone_flow_pagerank(_t(spark, root).trips())
+
+
+def zone_components(spark: SparkSession, root: str) -> DataFrame:
+    return network.zone_components(_t(spark, root).trips())
+
+
+def hops_from_airports(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return network.hops_from_airports(t.trips(), t.zones())
+
+
+# Approximate answers and samples ---------------------------------------------
+
+
+def approx_distinct_od_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_od_pairs(_t(spark, root).trips())
+
+
+def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sketches.approx_fare_quantiles(t.trips(), t.zones())
+
+
+def approx_top_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_pickup_zones(_t(spark, root).trips())
+
+
+def sample_trips_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.sample_trips_by_month(_t(spark, root).trips())
+
+
+# Models ----------------------------------------------------------------------
+
+
+def tip_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.tip_model(_t(spark, root).trips(), model_path=f"{work_dir(spark, 'tip_model')}/model")
+
+
+def fare_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.fare_model(_t(spark, root).trips(), model_path=f"{work_dir(spark, 'fare_model')}/model")
+
+
+def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.trip_duration_model(_t(spark, root).trips(), model_path=f"{work_dir(spark, 'trip_duration_model')}/model")
+
+
+def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.zone_demand_forecast(_t(spark, root).trips())
+
+
+def fare_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return models.fare_anomaly_scores(t.trips(), t.zones())

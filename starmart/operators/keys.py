@@ -38,26 +38,35 @@ def dense_row_id(
     order_col: str,
     id_col: str,
     bounds: tuple[int | None, int | None] | None = None,
+    partition_cols: list[str] | None = None,
 ) -> DataFrame:
     """Adds ``id_col``: the number of rows with a smaller ``order_col`` (0 to n-1).
 
-    ``order_col`` must be unique and never null. ``bounds`` may be any
-    (lo, hi) that covers the column; it is computed when omitted.
+    With ``partition_cols`` the numbering restarts at 0 in every partition
+    (for example per file month). ``order_col`` must be unique within a
+    partition and never null. ``bounds`` may be any (lo, hi) covering the
+    column; it is computed when omitted.
     """
+    parts = list(partition_cols or [])
     lo, hi = bounds if bounds is not None else order_bounds(df, order_col)
     if lo is None:
         return df.withColumn(id_col, F.lit(None).cast("long"))
     width = max(MIN_WIDTH, -(-(hi - lo + 1) // MAX_BUCKETS))
     bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
     tagged = df.withColumn("__bucket", bucket)
+    keys = [*parts, "__bucket"]
 
-    counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
+    counts = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    running = Window.partitionBy(*parts).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
 
-    within = Window.partitionBy("__bucket").orderBy(order_col)
+    within = Window.partitionBy(*keys).orderBy(order_col)
     numbered = tagged.withColumn("__rn", F.row_number().over(within))
-    out = numbered.join(F.broadcast(offsets), "__bucket").withColumn(
-        id_col, (F.col("__offset") + F.col("__rn") - 1).cast("long")
-    )
-    return out.drop("__bucket", "__rn", "__offset")
+    renamed = offsets.withColumnsRenamed({k: f"__o_{k}" for k in keys})
+    # Without partitions the offset table has at most MAX_BUCKETS rows, a proven
+    # bound; with partitions its size depends on how the partitions interleave,
+    # so the join is left to adaptive execution, which broadcasts it when small.
+    renamed = renamed if parts else F.broadcast(renamed)
+    joined = numbered.join(renamed, [numbered[k].eqNullSafe(F.col(f"__o_{k}")) for k in keys])
+    out = joined.withColumn(id_col, (F.col("__offset") + F.col("__rn") - 1).cast("long"))
+    return out.drop("__bucket", "__rn", "__offset", *[f"__o_{k}" for k in keys])

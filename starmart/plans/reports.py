@@ -19,6 +19,7 @@ from starmart.functions.calendar import minutes_between, month_number, month_tex
 from starmart.functions.codes import decode_codes
 from starmart.functions.money import MONEY, money, money_sum
 from starmart.operators.lookup import checked_small
+from starmart.operators.sessions import gap_sessions
 from starmart.plans.star import survivors
 from starmart.schemas import DROPOFF, ORDER_COL, PAYMENT_TYPE_NAMES, PICKUP, RATE_CODE_NAMES, TRIP_DATA_COLUMNS
 
@@ -373,3 +374,18 @@ def refund_summary(trips: DataFrame) -> DataFrame:
     return g.select(
         "file_month", "payment_type", decode_codes(F.col("payment_type"), PAYMENT_TYPE_NAMES).alias("payment_type_name"), "trips", "refunded"
     )
+
+
+def trips_with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every record, repeats kept, with pickup and drop-off borough and zone from the lookup."""
+    pu = checked_small(zones.select(F.col("LocationID").alias("__pu"), F.col("Borough").alias("pickup_borough"), F.col("Zone").alias("pickup_zone")))
+    do = checked_small(zones.select(F.col("LocationID").alias("__do"), F.col("Borough").alias("dropoff_borough"), F.col("Zone").alias("dropoff_zone")))
+    out = trips.join(pu, trips["PULocationID"] == pu["__pu"], "left").join(do, F.col("DOLocationID") == do["__do"], "left")
+    return out.select(ORDER_COL, "PULocationID", "pickup_borough", "pickup_zone", "DOLocationID", "dropoff_borough", "dropoff_zone")
+
+
+def zone_idle_sessions(trips: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Busy periods of each pickup zone: sessions of pickups separated by more than ``gap_minutes``."""
+    t = survivors(trips).select("PULocationID", PICKUP)
+    s = gap_sessions(t, ["PULocationID"], PICKUP, gap_minutes)
+    return s.select(F.col("PULocationID").alias("pickup_location_id"), "session_start", "session_end", "trips")
