@@ -34,8 +34,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     e = e.groupBy("src", "dst").agg(F.sum("w").alias("w"))
-    out_w = e.groupBy("src").agg(F.sum("w").alias("W"))
-    norm = _cut(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("W")).alias("p")))
+    out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
+    norm = _cut(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")))
     nodes = _cut(e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
     if n == 0:
