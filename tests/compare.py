@@ -21,19 +21,20 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits: int = 9):
+    """A sortable, comparable form of a value; numbers rounded to ``digits`` significant digits."""
     if v is None:
         return ("0null",)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("num", float(f"{v:.9g}"))
+        return ("num", float(f"{v:.{digits}g}"))
     if isinstance(v, decimal.Decimal):
-        return ("num", float(f"{float(v):.9g}"))
+        return ("num", float(f"{float(v):.{digits}g}"))
     if isinstance(v, bool):
         return ("bool", v)
     if isinstance(v, int):
-        return ("num", float(f"{v:.9g}")) if abs(v) > 2**53 else ("num", float(v))
+        return ("num", float(f"{v:.{digits}g}")) if abs(v) > 2**53 else ("num", float(v))
     if isinstance(v, dt.datetime):
         return ("ts", v.replace(tzinfo=None).isoformat())
     if isinstance(v, dt.date):
@@ -41,13 +42,26 @@ def _norm(v):
     return ("str", str(v))
 
 
+def _close(x, y) -> bool:
+    if x == y:
+        return True
+    if x[0] == "num" and y[0] == "num":
+        return math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-9)
+    return False
+
+
 def rows_equal(spark_rows, duck_rows, columns):
-    a = sorted(tuple(_norm(r[c]) for c in columns) for r in spark_rows)
-    b = sorted(tuple(_norm(v) for v in r) for r in duck_rows)
+    """Equal as multisets of rows; floating values equal within a relative 1e-9 (summation order)."""
+    def key(t):
+        return tuple(_norm(v, 6) for v in t)
+
+    a = sorted((tuple(r[c] for c in columns) for r in spark_rows), key=key)
+    b = sorted((tuple(r) for r in duck_rows), key=key)
     if len(a) != len(b):
         return False, f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
-        if x != y:
+        nx, ny = [_norm(v, 17) for v in x], [_norm(v, 17) for v in y]
+        if not all(_close(p, q) for p, q in zip(nx, ny)):
             return False, f"first difference: spark {x} vs duckdb {y}"
     return True, ""
 
