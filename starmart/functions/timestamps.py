@@ -11,25 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TEXT = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?$"
-
-
-def _group(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, _TEXT, i)
+_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def parse_wallclock_text(c: Column) -> Column:
-    """The written wall-clock time, or null when the text is empty, null or unreadable."""
-    seconds = F.concat(_group(c, 6), _group(c, 7)).try_cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(
-        _group(c, 1).try_cast("int"),
-        _group(c, 2).try_cast("int"),
-        _group(c, 3).try_cast("int"),
-        _group(c, 4).try_cast("int"),
-        _group(c, 5).try_cast("int"),
-        seconds,
-    )
-    return F.when(c.rlike(_TEXT) & (_group(c, 6).try_cast("int") < 60), ts)
+    """The written wall-clock time, or null when the text is empty, null or unreadable.
+
+    The anchored pattern fixes the layout; the cast to ``timestamp_ntz`` then
+    checks that the date and time exist (no February 30, no second 60) and
+    yields null instead of failing when they do not.
+    """
+    return F.when(c.rlike(_TEXT), c.try_cast("timestamp_ntz"))
 
 
 def wallclock_text_readable(c: Column) -> Column:

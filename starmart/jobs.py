@@ -88,10 +88,7 @@ def fact_table(spark: SparkSession, root: str) -> DataFrame:
 def star_schema(spark: SparkSession, root: str) -> DataFrame:
     """All six tables from one keyed set of trips, as the fact table joined back to every dimension."""
     t = _t(spark, root)
-    trips = t.trips()
-    keyed = star.keyed_trips(trips)
-    tables = star.star_schema(trips, t.zones(), keyed=keyed)
-    return star.star_view(keyed, tables)
+    return star.star_view(star.keyed_trips(t.trips()), t.zones())
 
 
 # Reports -------------------------------------------------------------------
@@ -215,9 +212,9 @@ def conform_legacy_trips(spark: SparkSession, root: str) -> DataFrame:
     """
     conformed, quarantine = sources.conform_legacy_trips(_t(spark, root).legacy())
     out = work_dir(spark, "conform_legacy_trips")
-    conformed.write.mode("overwrite").partitionBy("file_month").parquet(f"{out}/conformed")
-    quarantine.write.mode("overwrite").partitionBy("file_month").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/conformed").select(*TRIP_COLUMNS)
+    conformed.write.mode("overwrite").parquet(f"{out}/conformed")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/conformed")
 
 
 def legacy_star_schema(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.codes import decode_codes
 from starmart.operators.dedup import dedup_rows
 from starmart.operators.dimensions import code_dimension, datetime_dimension, lookup_dimension
 from starmart.operators.facts import resolve_keys
@@ -170,23 +171,44 @@ STAR_VIEW_COLUMNS = [
 ]
 
 
-def star_view(keyed: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def star_view(keyed: DataFrame, zones: DataFrame) -> DataFrame:
     """The fact table joined back to every dimension, null keys matching null.
 
-    ``datetime_dim`` and ``fact_table`` are both projections of ``keyed`` with
-    ``datetime_id = trip_id``; their one-to-one join is taken as one
-    projection of ``keyed`` rather than a shuffle join of two trip-sized
-    tables. The four small dimensions are broadcast after a size check.
+    Every dimension is a function of the keyed trips and the lookup, so its
+    attributes are taken where the dimension takes them: calendar parts and
+    code labels are projections of ``keyed`` (``datetime_id = trip_id`` makes
+    that join one-to-one), and zone names come from the size-checked lookup
+    broadcast twice. No trip-sized join or shuffle is added, and the result
+    equals joining the six built tables (the tests join them to check).
     """
-    out = keyed.select(*[_fact_expr(c) for c in FACT_COLUMNS], *_datetime_exprs()[1:])
+    z = checked_small(zones, "LocationID", require_unique=True)
+    labels = {
+        "rate_code_name": decode_codes(F.col("RatecodeID"), RATE_CODE_NAMES),
+        "payment_type_name": decode_codes(F.col("payment_type"), PAYMENT_TYPE_NAMES),
+    }
+    out = keyed.select(*[_fact_expr(c) for c in FACT_COLUMNS], *_datetime_exprs()[1:], *[e.alias(n) for n, e in labels.items()])
+    for role in ("pickup", "dropoff"):
+        key = f"{role}_location_id"
+        attrs = z.select(
+            F.col("LocationID").alias(f"__{role}"),
+            F.col("Borough").alias(f"{role}_location_borough"),
+            F.col("Zone").alias(f"{role}_location_zone"),
+        )
+        out = out.join(attrs, out[key] == attrs[f"__{role}"], "left").drop(f"__{role}")
+    return out.select(*STAR_VIEW_COLUMNS)
+
+
+def joined_star(tables: dict[str, DataFrame]) -> DataFrame:
+    """The fact table joined to the five built tables, null keys matching null (the long form of :func:`star_view`)."""
+    fact = tables["fact_table"]
+    out = fact.join(tables["datetime_dim"], "datetime_id", "left")
     for name, key in [
         ("rate_code_dim", "rate_code_id"),
         ("pickup_location_dim", "pickup_location_id"),
         ("dropoff_location_dim", "dropoff_location_id"),
         ("payment_type_dim", "payment_type_id"),
     ]:
-        dim = checked_small(tables[name])
-        renamed = dim.withColumnRenamed(key, f"__{key}")
+        renamed = tables[name].withColumnRenamed(key, f"__{key}")
         out = out.join(renamed, out[key].eqNullSafe(renamed[f"__{key}"]), "left").drop(f"__{key}")
     return out.select(*STAR_VIEW_COLUMNS)
 

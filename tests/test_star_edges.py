@@ -91,12 +91,14 @@ def test_fact_projection_equals_joined_form(trips, zones):
     assert direct == joined and len(direct) == 5
 
 
-def test_star_view_has_one_row_per_fact(trips, zones):
+def test_star_view_equals_joining_the_six_tables(trips, zones):
     keyed = star.keyed_trips(trips)
     tables = star.star_schema(trips, zones, keyed=keyed)
-    view = star.star_view(keyed, tables)
-    assert view.count() == 5
+    view = star.star_view(keyed, zones)
     assert view.columns == star.STAR_VIEW_COLUMNS
+    by_id = {r.trip_id: r for r in view.collect()}
+    assert by_id == {r.trip_id: r for r in star.joined_star(tables).collect()}
+    assert view.count() == 5
 
 
 def test_repeated_lookup_key_is_rejected(spark, trips):
