@@ -40,6 +40,21 @@ def scan_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
     return _t(spark, root).zones()
 
 
+def scan_csv_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The zone lookup shipped as quoted CSV: written as CSV text from the table, read back typed and token-nulled."""
+    path = f"{work_dir(spark, 'scan_csv_lookup')}/zones_csv"
+    raw = _t(spark, root).zones_raw()
+    (
+        raw.write.option("header", True)
+        .option("quoteAll", True)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return sources.scan_csv_lookup(spark, path)
+
+
 # Star schema ---------------------------------------------------------------
 
 
@@ -85,6 +100,17 @@ def fact_table(spark: SparkSession, root: str) -> DataFrame:
     return star.fact_table(star.keyed_trips(_t(spark, root).trips()))
 
 
+def surrogate_key_join(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table through explicit joins: keyed trips to the calendar dimension on the
+    surrogate key and to the four code and zone dimensions on their codes, null matching null."""
+    t = _t(spark, root)
+    trips = t.trips()
+    keyed = star.keyed_trips(trips)
+    tables = star.star_schema(trips, t.zones(), keyed=keyed)
+    dims = {k: (v if k == "datetime_dim" else checked_small(v)) for k, v in tables.items()}
+    return star.fact_table_joined(keyed, dims)
+
+
 def star_schema(spark: SparkSession, root: str) -> DataFrame:
     """All six tables from one keyed set of trips, as the fact table joined back to every dimension."""
     t = _t(spark, root)
