@@ -16,8 +16,11 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """``(path, size_bytes, modified_at)`` for every file below ``root``, paths relative to it.
 
     Uses the ``binaryFile`` source with recursive lookup and selects only
-    metadata columns, so file contents are never read. Recursive lookup also
-    finds files that Spark itself wrote as folders of parts.
+    metadata columns, so file contents are never read. A dataset that Spark
+    wrote as a folder of parts (``.../yellow_tripdata_2024-01.parquet/part-*``)
+    is listed once under its folder name, with the parts' total size and
+    latest modification, so it matches the monthly file name like a single
+    file does.
     """
     base = root.rstrip("/")
     listing = (
@@ -28,10 +31,10 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     )
     prefix = base.lstrip("/")
     rel = F.regexp_extract(F.col("path"), r"^(?:file:)?/*" + _escape(prefix) + r"/(.*)$", 1)
-    return listing.select(
-        rel.alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+    dataset = F.regexp_replace(rel, r"(\.parquet)/[^/]+$", "$1")
+    return listing.groupBy(dataset.alias("path")).agg(
+        F.sum("length").cast("long").alias("size_bytes"),
+        F.max("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
 
 

@@ -102,9 +102,13 @@ def test_listing_a_real_folder(spark):
     for month in ("1999-01", "1999-02"):
         df.write.parquet(os.path.join(root, "landing", "yellow_taxi", f"yellow_tripdata_{month}.parquet"))
     listing = list_landing(spark, root)
-    # Spark writes each month as a folder of parts: the month is matched in the folder name.
-    paths = [r.path for r in listing.collect()]
-    assert any("yellow_tripdata_1999-02.parquet/" in p for p in paths)
+    # Spark writes each month as a folder of parts; the folder is listed once under its name.
+    paths = sorted(r.path for r in listing.collect())
+    assert paths == [
+        "landing/yellow_taxi/yellow_tripdata_1999-01.parquet",
+        "landing/yellow_taxi/yellow_tripdata_1999-02.parquet",
+    ]
+    assert latest_month(listing, "1999-03") == "1999-02"
 
 
 def test_replace_table_replaces_rows_and_schema(spark):
@@ -135,3 +139,16 @@ def test_failed_build_leaves_published_tables(spark):
     with pytest.raises(Exception):
         sinks.publish_tables(spark, {"a": spark.range(9).toDF("v"), "b": failing}, ns)
     assert spark.table(f"{ns}.a").count() == 4
+
+
+def test_landing_order_from_file_and_row_position(spark):
+    from starmart.sources.trips import scan_trip_records
+
+    folder = tempfile.mkdtemp()
+    base = spark.createDataFrame([(i, f"2024-0{1 + i // 3}") for i in range(6)], "VendorID int, file_month string")
+    base.where("VendorID < 3").coalesce(1).write.parquet(os.path.join(folder, "a"))
+    base.where("VendorID >= 3").coalesce(1).write.parquet(os.path.join(folder, "b"))
+    got = scan_trip_records(spark, os.path.join(folder, "*")).select("src_pos", "VendorID").collect()
+    order = [r.VendorID for r in sorted(got, key=lambda r: r.src_pos)]
+    assert order == [0, 1, 2, 3, 4, 5]
+    assert len({r.src_pos for r in got}) == 6

@@ -90,3 +90,24 @@ def test_quarantine_stream_routes_every_row(spark, sf0001):
     total = TripTables(spark, sf0001).legacy().count()
     assert q.count() + conformed.count() == total
     assert set(r.reason for r in q.collect()) <= {"pickup", "dropoff", "both"}
+
+
+def test_star_ingest_dimensions_cover_fact_keys(spark, small):
+    trips, zones = small.trips(), small.zones()
+    months = sorted(r.file_month for r in trips.select("file_month").distinct().collect())
+    landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _land(trips, landing, months)
+    src = streams.read_stream(spark, landing + "/*", "*.parquet", files_per_trigger=5)
+    fact = streams.stream_star_ingest(spark, src, zones, out, tempfile.mkdtemp())
+    assert fact.count() == star.survivors(trips).count()
+    assert fact.select("trip_id").distinct().count() == fact.count()
+    for name, key in [
+        ("rate_code_dim", "rate_code_id"),
+        ("pickup_location_dim", "pickup_location_id"),
+        ("dropoff_location_dim", "dropoff_location_id"),
+        ("payment_type_dim", "payment_type_id"),
+    ]:
+        dim = spark.read.parquet(os.path.join(out, name))
+        assert dim.select(key).distinct().count() == dim.count(), name
+        missing = fact.join(dim, fact[key].eqNullSafe(dim[key]), "left_anti").count()
+        assert missing == 0, name
