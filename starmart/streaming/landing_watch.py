@@ -44,7 +44,10 @@ def watch(spark: SparkSession, listing: DataFrame, trips: DataFrame, out: str, c
         files = monthly_files(batch, MONTHLY_FILE_PATTERN).select("path", "file_month", "modified_at")
         done = _earlier(spark, log_path, batch_id, _LOG_SCHEMA).select("path")
         new = files.join(done, "path", "left_anti")
-        rows = trips.join(new.select("file_month").distinct(), "file_month", "left_semi")
+        # A batch names few files; their months, as a literal list, reach the
+        # trip scan as a pushed filter.
+        months = [r[0] for r in new.select("file_month").distinct().collect()]
+        rows = trips.where(F.col("file_month").isin(months))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_month").parquet(data_path)
         counts = rows.groupBy("file_month").agg(F.count(F.lit(1)).alias("records"))
         log = new.join(counts, "file_month", "left").select(
