@@ -260,6 +260,12 @@ def validate_trip_records(spark: SparkSession, root: str) -> DataFrame:
     return quality.validate_trip_records(t.trips(), t.zones())
 
 
+def vendor_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per file month and vendor, how many records break each validation rule and their share."""
+    t = _t(spark, root)
+    return quality.vendor_data_quality(t.trips(), t.zones())
+
+
 def cumulative_zone_dim(spark: SparkSession, root: str) -> DataFrame:
     """Every zone used in either layout, with lookup names, first and last month and uses."""
     t = _t(spark, root)
