@@ -18,6 +18,7 @@ from starmart.tables import TripTables
 
 
 def test_csv_lookup_nulls_whole_tokens_only(spark):
+    # A made-up lookup file for the test.
     folder = tempfile.mkdtemp()
     path = os.path.join(folder, "zones.csv")
     with open(path, "w") as f:

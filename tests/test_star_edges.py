@@ -21,6 +21,7 @@ def _trip(src_pos, pu, do, rate, pu_id, do_id, pay, fare, month="2024-01"):
     )
 
 
+# Hand-made trips and zones, made up for these tests.
 T0 = dt.datetime(2024, 1, 1, 0, 10)
 T1 = dt.datetime(2024, 1, 1, 0, 25)
 YE0 = dt.datetime(2023, 12, 31, 23, 50)
@@ -132,3 +133,12 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
     stats = per_month.groupBy("m").agg(F.min("rid"), F.max("rid"), F.count("*"), F.countDistinct("rid")).collect()
     for r in stats:
         assert r[1] == 0 and r[2] == r[3] - 1 and r[4] == r[3]
+
+
+def test_lookup_left_join_fans_out_and_matches_null(spark):
+    from starmart.operators.lookup import lookup_left_join
+
+    keys = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (None, "n")], "id int, name string")
+    rows = sorted(lookup_left_join(keys, lookup, "k", "id", {"name": "name"}).collect(), key=lambda r: (r.k is None, r.k or 0, r.name or ""))
+    assert [tuple(r) for r in rows] == [(1, "a"), (1, "b"), (2, None), (None, "n")]
