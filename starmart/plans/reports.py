@@ -34,9 +34,16 @@ def with_borough(df: DataFrame, zones: DataFrame, id_col: str = "PULocationID",
     return df.join(lk, df[id_col] == lk["__zid"], "left").drop("__zid")
 
 
-def _share(count_col: str, over: list[str] | None = None) -> Column:
-    w = Window.partitionBy(*over) if over else Window.partitionBy()
-    return (F.col(count_col) / F.sum(count_col).over(w)).cast("double")
+def _share(grouped: DataFrame, count_col: str, over: list[str] | None = None) -> Column:
+    """``count_col`` as a fraction of its total (within ``over`` groups when given).
+
+    The grand total is a scalar subquery over the grouped result, so no
+    window moves every group into one partition.
+    """
+    if over:
+        return (F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*over))).cast("double")
+    total = grouped.agg(F.sum(count_col)).scalar()
+    return (F.col(count_col) / total).cast("double")
 
 
 def revenue_by_pickup_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -96,7 +103,7 @@ def payment_mix(trips: DataFrame) -> DataFrame:
         F.col("payment_type").alias("payment_type_id"),
         decode_codes(F.col("payment_type"), PAYMENT_TYPE_NAMES).alias("payment_type_name"),
         "trips",
-        _share("trips").alias("trip_share"),
+        _share(g, "trips").alias("trip_share"),
         "revenue",
     )
 
@@ -175,7 +182,7 @@ def zone_hourly_demand(trips: DataFrame) -> DataFrame:
 def vendor_share_by_month(trips: DataFrame) -> DataFrame:
     """Each vendor's share of the distinct trips of every file month."""
     g = survivors(trips).groupBy("file_month", "VendorID").agg(F.count(F.lit(1)).alias("trips"))
-    return g.select("file_month", "VendorID", "trips", _share("trips", ["file_month"]).alias("share"))
+    return g.select("file_month", "VendorID", "trips", _share(g, "trips", ["file_month"]).alias("share"))
 
 
 def _positive_duration(df: DataFrame) -> DataFrame:
@@ -255,21 +262,22 @@ def borough_payment_cube(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def rolling_7day_revenue(trips: DataFrame) -> DataFrame:
     """Daily revenue with the revenue and trips of the seven calendar dates ending on each date.
 
-    The window runs over the daily table, whose size is the number of
-    distinct pickup dates, not the number of trips.
+    Each daily row is sent to itself and the six following dates (a
+    seven-fold explode of the small daily table) and summed there by a hash
+    aggregate, so no window orders all dates in one partition; dates without
+    trips contribute nothing, which is the same as counting zero.
     """
     t = survivors(trips).where(F.col(PICKUP).isNotNull())
     daily = t.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"), money_sum("total_amount").alias("revenue")
     )
-    day = F.unix_date("pickup_date")
-    w = Window.orderBy(day).rangeBetween(-6, 0)
-    return daily.select(
-        "pickup_date",
-        "revenue",
-        F.sum("revenue").over(w).cast(MONEY).alias("revenue_7d"),
-        F.sum("trips").over(w).cast("long").alias("trips_7d"),
+    spread = daily.select("pickup_date", "revenue", "trips", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("__k")).select(
+        F.date_add("pickup_date", F.col("__k")).alias("pickup_date"), "revenue", "trips"
+    )
+    window = spread.groupBy("pickup_date").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue_7d"), F.sum("trips").cast("long").alias("trips_7d")
     )
+    return daily.join(window, "pickup_date").select("pickup_date", "revenue", "revenue_7d", "trips_7d")
 
 
 def zone_revenue_rank(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -336,7 +344,7 @@ def speed_outliers(trips: DataFrame, max_mph: float = 100.0) -> DataFrame:
 def passenger_count_distribution(trips: DataFrame) -> DataFrame:
     """Distinct trips and their share per recorded passenger count (null its own row)."""
     g = survivors(trips).groupBy("passenger_count").agg(F.count(F.lit(1)).alias("trips"))
-    return g.select("passenger_count", "trips", _share("trips").alias("share"))
+    return g.select("passenger_count", "trips", _share(g, "trips").alias("share"))
 
 
 CHARGE_PARTS = [
