@@ -221,6 +221,15 @@ def refund_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.refund_summary(_t(spark, root).trips())
 
 
+def fare_per_mile_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.fare_per_mile_by_hour(t.trips(), t.zones())
+
+
+def monthly_zone_changes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_zone_changes(_t(spark, root).trips())
+
+
 def trips_with_zones(spark: SparkSession, root: str) -> DataFrame:
     """Every record with pickup and drop-off borough and zone."""
     t = _t(spark, root)

@@ -397,3 +397,42 @@ def zone_idle_sessions(trips: DataFrame, gap_minutes: int = 30) -> DataFrame:
     t = survivors(trips).select("PULocationID", PICKUP)
     s = gap_sessions(t, ["PULocationID"], PICKUP, gap_minutes)
     return s.select(F.col("PULocationID").alias("pickup_location_id"), "session_start", "session_end", "trips")
+
+
+def fare_per_mile_by_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Exact median fare per mile by pickup hour and pickup borough, for pricing review.
+
+    Over distinct trips with a pickup, a positive distance and a positive
+    fare. The median is the smallest value with at least half of the group's
+    values at or below it; values are counted per (group, value) first so a
+    hot group is reduced before its running count.
+    """
+    t = survivors(trips).where(F.col(PICKUP).isNotNull() & (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
+    t = t.select("PULocationID", F.hour(PICKUP).cast("int").alias("pickup_hour"), (F.col("fare_amount") / F.col("trip_distance")).alias("fare_per_mile"))
+    counted = t.groupBy("PULocationID", "pickup_hour", "fare_per_mile").agg(F.count(F.lit(1)).alias("__w"))
+    q = exact_quantiles(with_borough(counted, zones), ["pickup_hour", "pickup_borough"], "fare_per_mile", {"median_fare_per_mile": 0.5}, "__w")
+    return q.select("pickup_hour", "pickup_borough", F.col("n").alias("trips"), "median_fare_per_mile")
+
+
+def monthly_zone_changes(trips: DataFrame) -> DataFrame:
+    """Zones that appear in or disappear from each file month's records compared with the previous file month.
+
+    A zone is used in a month when any record of that month has it as pickup
+    or drop-off. The previous file month is the next earlier month that has
+    records (gaps are skipped). One row per (file_month, change, location_id),
+    change ``appeared`` or ``disappeared``; the first month reports nothing.
+    """
+    used = (
+        trips.select("file_month", F.explode(F.array("PULocationID", "DOLocationID")).alias("location_id"))
+        .where(F.col("location_id").isNotNull())
+        .distinct()
+    )
+    months = trips.select("file_month").distinct()
+    order = months.select("file_month", F.lag("file_month").over(Window.orderBy("file_month")).alias("prev_month"))
+    order = order.where(F.col("prev_month").isNotNull())
+    prev_used = used.select(F.col("file_month").alias("prev_month"), "location_id")
+    now = used.join(order, "file_month")
+    appeared = now.join(prev_used, ["prev_month", "location_id"], "left_anti").select("file_month", F.lit("appeared").alias("change"), "location_id")
+    before = order.join(prev_used, "prev_month")
+    gone = before.join(used, ["file_month", "location_id"], "left_anti").select("file_month", F.lit("disappeared").alias("change"), "location_id")
+    return appeared.unionByName(gone).select("file_month", "change", F.col("location_id").cast("int"))
