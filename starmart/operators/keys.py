@@ -11,49 +11,58 @@ order range is cut into at most ``MAX_BUCKETS`` equal-width buckets:
 
 The offset table has at most ``MAX_BUCKETS`` rows, which is the proven bound
 that makes broadcasting it safe at any input size. Ids do not depend on
-partitioning or file splitting.
+partitioning or file splitting. The range of the order column enters the plan
+as scalar subqueries, so no value passes through the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BUCKETS = 1 << 18
 MIN_WIDTH = 1024
 
+Bounds = tuple[Column, Column]
 
-def order_bounds(df: DataFrame, order_col: str) -> tuple[int | None, int | None]:
-    """Smallest and largest value of the order column (one small aggregate).
+
+def order_bounds(df: DataFrame, order_col: str) -> Bounds:
+    """Smallest and largest value of the order column, as scalar-subquery columns.
 
     Pass the raw scan rather than a derived frame: the bounds of a superset
     are valid, and the scan needs only the one column.
     """
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    return row["lo"], row["hi"]
+    agg = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
+    return agg.select("lo").scalar(), agg.select("hi").scalar()
+
+
+def with_bucket(df: DataFrame, order_col: str, bounds: Bounds, name: str = "__bucket") -> DataFrame:
+    """Adds ``name``, the equal-width bucket of ``order_col``: at most ``MAX_BUCKETS``
+    buckets, each at least ``MIN_WIDTH`` wide, in exact integer arithmetic."""
+    lo, hi = bounds
+    width = F.greatest(F.lit(MIN_WIDTH).cast("long"), F.ceil((hi - lo + F.lit(1)) / F.lit(MAX_BUCKETS)).cast("long"))
+    out = df.withColumn("__lo", lo.cast("long")).withColumn("__width", width)
+    out = out.withColumn(name, F.expr(f"(`{order_col}` - __lo) div __width"))
+    return out.drop("__lo", "__width")
 
 
 def dense_row_id(
     df: DataFrame,
     order_col: str,
     id_col: str,
-    bounds: tuple[int | None, int | None] | None = None,
+    bounds: Bounds | None = None,
     partition_cols: list[str] | None = None,
 ) -> DataFrame:
     """Adds ``id_col``: the number of rows with a smaller ``order_col`` (0 to n-1).
 
     With ``partition_cols`` the numbering restarts at 0 in every partition
     (for example per file month). ``order_col`` must be unique within a
-    partition and never null. ``bounds`` may be any (lo, hi) covering the
-    column; it is computed when omitted.
+    partition and never null. ``bounds`` may be any (lo, hi) columns covering
+    the column (see :func:`order_bounds`); they are taken from ``df`` when
+    omitted.
     """
     parts = list(partition_cols or [])
-    lo, hi = bounds if bounds is not None else order_bounds(df, order_col)
-    if lo is None:
-        return df.withColumn(id_col, F.lit(None).cast("long"))
-    width = max(MIN_WIDTH, -(-(hi - lo + 1) // MAX_BUCKETS))
-    bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
-    tagged = df.withColumn("__bucket", bucket)
+    tagged = with_bucket(df, order_col, bounds if bounds is not None else order_bounds(df, order_col))
     keys = [*parts, "__bucket"]
 
     counts = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))

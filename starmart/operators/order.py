@@ -11,17 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import MAX_BUCKETS, MIN_WIDTH, order_bounds
+from starmart.operators.keys import Bounds, order_bounds, with_bucket
 
 
-def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
-              bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
+def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str, bounds: Bounds | None = None) -> DataFrame:
     """Adds ``out_col``: the largest non-null ``value_col`` among rows with a smaller ``order_col``."""
-    lo, hi = bounds if bounds is not None else order_bounds(df, order_col)
-    if lo is None:
-        return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    width = max(MIN_WIDTH, -(-(hi - lo + 1) // MAX_BUCKETS))
-    tagged = df.withColumn("__bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    tagged = with_bucket(df, order_col, bounds if bounds is not None else order_bounds(df, order_col))
     per_bucket = tagged.groupBy("__bucket").agg(F.max(value_col).alias("__bmax"))
     before = per_bucket.select(
         F.col("__bucket").alias("__b"),

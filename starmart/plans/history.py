@@ -26,7 +26,7 @@ from starmart.sources.legacy import conform_legacy_trips
 HISTORY_COLUMNS = ["file_month", "trip_id", "src_pos", "pickup_location_id", "payment_type_id", "total_amount"]
 
 
-def month_keyed(trips: DataFrame, bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
+def month_keyed(trips: DataFrame, bounds=None) -> DataFrame:
     """Distinct trips of every month with ``trip_id`` numbered 0 to n-1 within the month."""
     if bounds is None:
         bounds = order_bounds(trips, ORDER_COL)

@@ -57,7 +57,7 @@ def survivors(trips: DataFrame) -> DataFrame:
     return dedup_rows(trips, ORDER_COL)
 
 
-def keyed_trips(trips: DataFrame, bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
+def keyed_trips(trips: DataFrame, bounds=None) -> DataFrame:
     """Distinct trips with ``trip_id``, the number of distinct trips landed before."""
     if bounds is None:
         bounds = order_bounds(trips, ORDER_COL)
