@@ -40,9 +40,21 @@ def truncate_hour(c: Column) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
+def wallclock_micros(c: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, as if every day had 24 hours.
+
+    Built from the date and the time-of-day fields, which ``timestamp_ntz``
+    holds without a zone; ``timestamp_diff`` and ``unix_micros`` would apply
+    the session time zone and stretch or shrink daylight-saving days.
+    """
+    seconds = F.date_part(F.lit("SECOND"), c)
+    day_micros = (F.hour(c).cast("long") * 3600 + F.minute(c).cast("long") * 60) * 1_000_000
+    return F.unix_date(F.to_date(c)).cast("long") * 86_400_000_000 + day_micros + (seconds * 1_000_000).cast("long")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
-    """``end - start`` in minutes with fractions, on wall-clock values."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
+    """``end - start`` in minutes with fractions, on wall-clock values (no zone, no daylight saving)."""
+    return (wallclock_micros(end) - wallclock_micros(start)) / F.lit(60_000_000.0)
 
 
 def month_text(c: Column) -> Column:

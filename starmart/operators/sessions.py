@@ -14,11 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_EPOCH = "1970-01-01 00:00:00"
-
-
-def _micros(ts: str):
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
+from starmart.functions.calendar import wallclock_micros
 
 
 def gap_sessions(df: DataFrame, keys: list[str], ts_col: str, gap_minutes: int,
@@ -33,13 +29,13 @@ def gap_sessions(df: DataFrame, keys: list[str], ts_col: str, gap_minutes: int,
     ev = df.where(F.col(ts_col).isNotNull())
     for k in keys:
         ev = ev.where(F.col(k).isNotNull())
-    slot = F.floor(_micros(ts_col) / F.lit(gap_us)).cast("long")
+    slot = F.floor(wallclock_micros(F.col(ts_col)) / F.lit(gap_us)).cast("long")
     slots = ev.groupBy(*keys, slot.alias("__slot")).agg(
         F.min(ts_col).alias("__first"), F.max(ts_col).alias("__last"), F.count(F.lit(1)).alias("__n")
     )
     w = Window.partitionBy(*keys).orderBy("__slot")
     prev_last = F.lag("__last").over(w)
-    gap = F.timestamp_diff("MICROSECOND", prev_last, F.col("__first"))
+    gap = wallclock_micros(F.col("__first")) - wallclock_micros(prev_last)
     starts = slots.withColumn("__new", F.when(prev_last.isNull() | (gap > F.lit(gap_us)), F.lit(1)).otherwise(F.lit(0)))
     numbered = starts.withColumn("__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(*keys, "__sid").agg(

@@ -10,7 +10,6 @@ progress table, so a restarted run skips them.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession

@@ -4,7 +4,6 @@ resolved against dimensions built from current trips."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.operators.facts import resolve_keys
 from starmart.operators.lookup import checked_small

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,18 +42,13 @@ def with_landing_order(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
         return df
     with_meta = df.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.row_index").alias("__row"))
     paths = with_meta.select("__path").distinct()
-    ranked = paths.select("__path", (F.dense_rank().over(_by_path()) - 1).alias("__file"))
+    # One row per file: a bounded table, so ordering it in one partition is cheap.
+    ranked = paths.select("__path", (F.dense_rank().over(Window.orderBy("__path")) - 1).alias("__file"))
     out = with_meta.join(F.broadcast(ranked), "__path")
     pos = F.shiftleft(F.col("__file").cast("long"), _FILE_SHIFT) + F.col("__row")
     return out.select(pos.alias(order_col), *[F.col(f"`{c}`") for c in df.columns])
 
 
-def _by_path():
-    from pyspark.sql import Window
-
-    return Window.orderBy("__path")
-
-
 def scan_trip_records(spark: SparkSession, path: str, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
     """Every row and column of the trip files at ``path``, typed as ``schema``.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import minutes_between
@@ -24,11 +24,11 @@ from starmart.streaming.streams import BATCH, _exists, _write_batch, run_to_end
 LATE_AFTER_MINUTES = 24 * 60
 
 
-def late_records(records: DataFrame, carried_max=None) -> DataFrame:
-    """Late records of a set ordered by ``src_pos``, given the latest pickup seen before the set."""
+def late_records(records: DataFrame, carried_max: Column | None = None) -> DataFrame:
+    """Late records of a set ordered by ``src_pos``, given the latest pickup seen before the set (a column)."""
     r = records.where(F.col(PICKUP).isNotNull()).select(ORDER_COL, "file_month", PICKUP)
     r = prior_max(r, ORDER_COL, PICKUP, "__seen")
-    seen = F.col("__seen") if carried_max is None else F.greatest(F.col("__seen"), F.lit(carried_max).cast("timestamp_ntz"))
+    seen = F.col("__seen") if carried_max is None else F.greatest(F.col("__seen"), carried_max)
     r = r.withColumn("seen_max", seen)
     lateness = minutes_between(F.col(PICKUP), F.col("seen_max"))
     return r.where(F.col("seen_max").isNotNull() & (lateness > LATE_AFTER_MINUTES)).select(
@@ -41,13 +41,15 @@ def stream_late_records(spark: SparkSession, source: DataFrame, out: str, checkp
     late_path = os.path.join(out, "late")
     state_path = os.path.join(out, "seen")
 
-    def carried(batch_id: int):
+    def carried(batch_id: int) -> Column | None:
+        # The latest pickup of earlier batches, as a scalar subquery over the state rows.
         if not _exists(spark, state_path):
             return None
         try:
-            return spark.read.parquet(state_path).where(F.col(BATCH) < batch_id).agg(F.max("max_pickup")).first()[0]
+            earlier = spark.read.parquet(state_path).where(F.col(BATCH) < batch_id)
         except AnalysisException:
             return None
+        return earlier.agg(F.max("max_pickup")).scalar()
 
     def each(batch: DataFrame, batch_id: int) -> None:
         carry = carried(batch_id)

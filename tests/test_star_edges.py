@@ -142,3 +142,18 @@ def test_lookup_left_join_fans_out_and_matches_null(spark):
     lookup = spark.createDataFrame([(1, "a"), (1, "b"), (None, "n")], "id int, name string")
     rows = sorted(lookup_left_join(keys, lookup, "k", "id", {"name": "name"}).collect(), key=lambda r: (r.k is None, r.k or 0, r.name or ""))
     assert [tuple(r) for r in rows] == [(1, "a"), (1, "b"), (2, None), (None, "n")]
+
+
+def test_wallclock_durations_ignore_session_zone(spark):
+    from starmart.functions.calendar import minutes_between
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2023, 3, 12, 1, 59), dt.datetime(2023, 3, 12, 3, 1))], "a timestamp_ntz, b timestamp_ntz")
+        # Wall-clock difference across the spring-forward night, as written on the meter.
+        assert df.select(minutes_between(F.col("a"), F.col("b"))).first()[0] == 62.0
+        dd = star.datetime_dim(star.keyed_trips(spark.createDataFrame(ROWS, TRIP_SCHEMA))).collect()
+        assert {r.datetime_id: r.pickup_hour for r in dd}[2] == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
