@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.lookup import checked_small
 from starmart.schemas import ORDER_COL, TRIP_SCHEMA
 
 # Files of one scan are numbered by path; the rank goes above the row index.
@@ -44,7 +45,7 @@ def with_landing_order(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
     paths = with_meta.select("__path").distinct()
     # One row per file: a bounded table, so ordering it in one partition is cheap.
     ranked = paths.select("__path", (F.dense_rank().over(Window.orderBy("__path")) - 1).alias("__file"))
-    out = with_meta.join(F.broadcast(ranked), "__path")
+    out = with_meta.join(checked_small(ranked), "__path")
     pos = F.shiftleft(F.col("__file").cast("long"), _FILE_SHIFT) + F.col("__row")
     return out.select(pos.alias(order_col), *[F.col(f"`{c}`") for c in df.columns])
 
