@@ -11,22 +11,28 @@ from starmart.schemas import ORDER_COL, TRIP_SCHEMA
 
 # Files of one scan are numbered by path; the rank goes above the row index.
 _FILE_SHIFT = 40
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def conform_to_schema(df: DataFrame, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
     """Columns of ``schema`` in its order, names matched without regard to case.
 
     Each column is cast to its declared type and written with the declared
-    spelling (``airport_fee`` becomes ``Airport_fee``). A declared column the
+    spelling (``airport_fee`` becomes ``Airport_fee``); a floating column
+    declared integral has NaN read as null. A declared column the
     input lacks is added as null; input columns the schema does not list are
     kept after the declared ones, since they still tell records apart.
     """
     by_lower = {c.lower(): c for c in df.columns}
+    types = {f.name: f.dataType for f in df.schema.fields}
     declared = {f.name.lower() for f in schema.fields}
     cols = []
     for f in schema.fields:
         src = by_lower.get(f.name.lower())
         c = F.col(f"`{src}`") if src is not None else F.lit(None)
+        if src is not None and isinstance(types[src], (T.FloatType, T.DoubleType)) and isinstance(f.dataType, _INTEGRAL):
+            # A count or code that arrives as a floating value: NaN means "not sent".
+            c = F.nanvl(c, F.lit(None).cast(types[src]))
         cols.append(c.cast(f.dataType).alias(f.name))
     extras = [F.col(f"`{c}`") for c in df.columns if c.lower() not in declared]
     return df.select(*cols, *extras)

@@ -157,3 +157,19 @@ def test_wallclock_durations_ignore_session_zone(spark):
         assert {r.datetime_id: r.pickup_hour for r in dd}[2] == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_drifted_layout_gives_the_same_tables(spark, zones):
+    from starmart.sources.trips import conform_to_schema
+
+    base = spark.createDataFrame(ROWS, TRIP_SCHEMA)
+    # RatecodeID as double with NaN where the meter sent nothing, and a lower-case airport_fee.
+    drifted = base.withColumn(
+        "RatecodeID",
+        F.when(F.col("src_pos") == 1, F.lit(float("nan"))).otherwise(F.col("RatecodeID").cast("double")),
+    ).withColumnRenamed("Airport_fee", "airport_fee")
+    a = star.star_schema(base, zones, keyed=star.keyed_trips(base))
+    again = conform_to_schema(drifted)
+    b = star.star_schema(again, zones, keyed=star.keyed_trips(again))
+    for name in a:
+        assert sorted(map(str, a[name].collect())) == sorted(map(str, b[name].collect())), name
