@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.timestamps import parse_wallclock_text
 from starmart.operators.lookup import checked_small
 from starmart.schemas import ORDER_COL, TRIP_SCHEMA
 
@@ -19,7 +20,8 @@ def conform_to_schema(df: DataFrame, schema: T.StructType = TRIP_SCHEMA) -> Data
 
     Each column is cast to its declared type and written with the declared
     spelling (``airport_fee`` becomes ``Airport_fee``); a floating column
-    declared integral has NaN read as null. A declared column the
+    declared integral has NaN read as null, and timestamp text is read
+    strictly (empty is no value, unreadable text fails). A declared column the
     input lacks is added as null; input columns the schema does not list are
     kept after the declared ones, since they still tell records apart.
     """
@@ -33,11 +35,22 @@ def conform_to_schema(df: DataFrame, schema: T.StructType = TRIP_SCHEMA) -> Data
         if src is not None and isinstance(types[src], (T.FloatType, T.DoubleType)) and isinstance(f.dataType, _INTEGRAL):
             # A count or code that arrives as a floating value: NaN means "not sent".
             c = F.nanvl(c, F.lit(None).cast(types[src]))
+        if src is not None and isinstance(types[src], T.StringType) and isinstance(f.dataType, T.TimestampNTZType):
+            c = _strict_timestamp(c)
         cols.append(c.cast(f.dataType).alias(f.name))
     extras = [F.col(f"`{c}`") for c in df.columns if c.lower() not in declared]
     return df.select(*cols, *extras)
 
 
+def _strict_timestamp(c: Column) -> Column:
+    """Timestamp text read as wall-clock time: empty text is no value, unreadable text fails the job."""
+    text = F.nullif(c, F.lit(""))
+    ts = parse_wallclock_text(text)
+    return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).when(ts.isNotNull(), ts).otherwise(
+        F.raise_error(F.concat(F.lit("unreadable timestamp text: "), text))
+    )
+
+
 def with_landing_order(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
     """Adds ``order_col`` from the position of each row in its file, when absent.
 

@@ -153,3 +153,13 @@ def test_landing_order_from_file_and_row_position(spark):
     order = [r.VendorID for r in sorted(got, key=lambda r: r.src_pos)]
     assert order == [0, 1, 2, 3, 4, 5]
     assert len({r.src_pos for r in got}) == 6
+
+
+def test_timestamp_text_in_current_layout(spark):
+    ok = spark.createDataFrame([("2024-01-01 00:10:00",), ("",), (None,)], "tpep_pickup_datetime string")
+    got = [r.tpep_pickup_datetime for r in conform_to_schema(ok).collect()]
+    assert got == [dt.datetime(2024, 1, 1, 0, 10), None, None]
+    # Deliberately malformed text, made up for the test.
+    bad = spark.createDataFrame([("2024-02-30 00:10:00",)], "tpep_pickup_datetime string")
+    with pytest.raises(Exception):
+        conform_to_schema(bad).collect()
