@@ -111,3 +111,26 @@ def test_star_ingest_dimensions_cover_fact_keys(spark, small):
         assert dim.select(key).distinct().count() == dim.count(), name
         missing = fact.join(dim, fact[key].eqNullSafe(dim[key]), "left_anti").count()
         assert missing == 0, name
+
+
+def test_landing_watch_loads_each_file_once_across_restarts(spark, small):
+    from starmart.schemas import LANDING_SCHEMA
+    from starmart.sources import monthly_files
+    from starmart.streaming import landing_watch
+
+    listing = small.landing()
+    folder, out, ck = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    early = listing.where(F.col("modified_at") < "2024-01-01")
+    late_files = listing.where(F.col("modified_at") >= "2024-01-01")
+    early.coalesce(1).write.parquet(os.path.join(folder, "l1"))
+    landing_watch.watch(spark, streams.read_stream(spark, folder + "/*", "*.parquet", LANDING_SCHEMA), small.trips(), out, ck)
+    # The same files listed again plus the later ones: only the later ones are new.
+    listing.coalesce(1).write.parquet(os.path.join(folder, "l2"))
+    got = landing_watch.watch(spark, streams.read_stream(spark, folder + "/*", "*.parquet", LANDING_SCHEMA), small.trips(), out, ck)
+    paths = [r.path for r in got.collect()]
+    assert len(paths) == len(set(paths))
+    expected = {r.path for r in monthly_files(listing).collect()}
+    assert set(paths) == expected
+    orders = sorted(r.load_order for r in got.collect())
+    assert orders == list(range(1, len(paths) + 1))
+    assert late_files.count() > 0
