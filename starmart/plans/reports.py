@@ -263,21 +263,24 @@ def rolling_7day_revenue(trips: DataFrame) -> DataFrame:
     """Daily revenue with the revenue and trips of the seven calendar dates ending on each date.
 
     Each daily row is sent to itself and the six following dates (a
-    seven-fold explode of the small daily table) and summed there by a hash
-    aggregate, so no window orders all dates in one partition; dates without
-    trips contribute nothing, which is the same as counting zero.
+    seven-fold explode of the small daily table) and summed there by one hash
+    aggregate, so no window orders all dates in one partition and no join is
+    needed; dates without trips contribute nothing, which is the same as
+    counting zero, and get no row of their own.
     """
     t = survivors(trips).where(F.col(PICKUP).isNotNull())
     daily = t.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"), money_sum("total_amount").alias("revenue")
     )
-    spread = daily.select("pickup_date", "revenue", "trips", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("__k")).select(
-        F.date_add("pickup_date", F.col("__k")).alias("pickup_date"), "revenue", "trips"
+    spread = daily.select("pickup_date", "revenue", "trips", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("__k"))
+    spread = spread.select(F.date_add("pickup_date", F.col("__k")).alias("pickup_date"), "revenue", "trips", "__k")
+    rolled = spread.groupBy("pickup_date").agg(
+        F.max(F.col("__k") == 0).alias("__has_trips"),
+        F.sum(F.when(F.col("__k") == 0, F.col("revenue"))).cast(MONEY).alias("revenue"),
+        F.sum("revenue").cast(MONEY).alias("revenue_7d"),
+        F.sum("trips").cast("long").alias("trips_7d"),
     )
-    window = spread.groupBy("pickup_date").agg(
-        F.sum("revenue").cast(MONEY).alias("revenue_7d"), F.sum("trips").cast("long").alias("trips_7d")
-    )
-    return daily.join(window, "pickup_date").select("pickup_date", "revenue", "revenue_7d", "trips_7d")
+    return rolled.where(F.col("__has_trips")).select("pickup_date", "revenue", "revenue_7d", "trips_7d")
 
 
 def zone_revenue_rank(trips: DataFrame, zones: DataFrame) -> DataFrame:
