@@ -226,6 +226,10 @@ def fare_per_mile_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return reports.fare_per_mile_by_hour(t.trips(), t.zones())
 
 
+def zone_pair_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    return reports.zone_pair_travel_times(_t(spark, root).trips())
+
+
 def monthly_zone_changes(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_zone_changes(_t(spark, root).trips())
 

@@ -439,3 +439,22 @@ def monthly_zone_changes(trips: DataFrame) -> DataFrame:
     before = order.join(prev_used, "prev_month")
     gone = before.join(used, ["file_month", "location_id"], "left_anti").select("file_month", F.lit("disappeared").alias("change"), "location_id")
     return appeared.unionByName(gone).select("file_month", "change", F.col("location_id").cast("int"))
+
+
+def zone_pair_travel_times(trips: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile trip minutes per pickup zone, drop-off zone and pickup hour.
+
+    Over distinct trips with both zones and a positive duration, for dispatch
+    planning. Durations are counted per (pair, hour, value) first, so a busy
+    pair is reduced before its running count.
+    """
+    t = _positive_duration(survivors(trips)).where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
+    t = t.select(
+        F.col("PULocationID").alias("pickup_location_id"),
+        F.col("DOLocationID").alias("dropoff_location_id"),
+        F.hour(PICKUP).cast("int").alias("pickup_hour"),
+        minutes_between(F.col(PICKUP), F.col(DROPOFF)).alias("minutes"),
+    )
+    keys = ["pickup_location_id", "dropoff_location_id", "pickup_hour"]
+    q = exact_quantiles(t, keys, "minutes", {"median_minutes": 0.5, "p90_minutes": 0.9})
+    return q.select(*keys, F.col("n").alias("trips"), "median_minutes", "p90_minutes")
