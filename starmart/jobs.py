@@ -121,116 +121,142 @@ def star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_pickup_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trips and revenue per pickup borough (null borough for unmatched ids)."""
     t = _t(spark, root)
     return reports.revenue_by_pickup_borough(t.trips(), t.zones())
 
 
 def trips_by_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trips and revenue per pickup weekday (Monday 0) and hour."""
     return reports.trips_by_hour_weekday(_t(spark, root).trips())
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, fares, tips and revenue per wall-clock pickup date."""
     return reports.daily_revenue(_t(spark, root).trips())
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per file month: records, distinct trips, repeats, revenue and mean distance."""
     return reports.monthly_summary(_t(spark, root).trips())
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, trip share and revenue per payment type with its label."""
     return reports.payment_mix(_t(spark, root).trips())
 
 
 def tip_rate_by_pickup_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Tips as a fraction of fares for card-paid trips with a positive fare, per pickup borough."""
     t = _t(spark, root)
     return reports.tip_rate_by_pickup_borough(t.trips(), t.zones())
 
 
 def rate_code_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, mean fare and mean distance per rate code with its label."""
     return reports.rate_code_summary(_t(spark, root).trips())
 
 
 def top_od_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` busiest (pickup, drop-off) zone pairs by distinct trips, ranked 1 to k."""
     t = _t(spark, root)
     return reports.top_od_pairs(t.trips(), t.zones())
 
 
 def airport_pickups_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Trips from airport zones per zone and pickup hour, with mean total and airport fees."""
     t = _t(spark, root)
     return reports.airport_pickups_by_hour(t.trips(), t.zones())
 
 
 def zone_hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Pickups and passengers per zone and wall-clock hour."""
     return reports.zone_hourly_demand(_t(spark, root).trips())
 
 
 def vendor_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each vendor's share of the distinct trips of every file month."""
     return reports.vendor_share_by_month(_t(spark, root).trips())
 
 
 def trip_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum, maximum and mean duration in minutes of trips with a positive duration, per pickup borough."""
     t = _t(spark, root)
     return reports.trip_duration_stats(t.trips(), t.zones())
 
 
 def exact_fare_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and 90th percentile fare per pickup borough, negative fares included."""
     t = _t(spark, root)
     return reports.exact_fare_percentiles(t.trips(), t.zones())
 
 
 def borough_payment_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by pickup borough and payment type with every subtotal and the grand total."""
     t = _t(spark, root)
     return reports.borough_payment_cube(t.trips(), t.zones())
 
 
 def rolling_7day_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue with the revenue and trips of the seven calendar dates ending on each date."""
     return reports.rolling_7day_revenue(_t(spark, root).trips())
 
 
 def zone_revenue_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup zones ranked by revenue within their borough; ties share a rank."""
     t = _t(spark, root)
     return reports.zone_revenue_rank(t.trips(), t.zones())
 
 
 def midnight_crossing_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Per file month: distinct trips, those ending on a later date, and those two or more dates later."""
     return reports.midnight_crossing_trips(_t(spark, root).trips())
 
 
 def out_of_month_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trips whose pickup month differs from their file month, with the month offset."""
     return reports.out_of_month_trips(_t(spark, root).trips())
 
 
 def borough_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue between every observed pair of pickup and drop-off boroughs."""
     t = _t(spark, root)
     return reports.borough_flow_matrix(t.trips(), t.zones())
 
 
 def speed_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trips with a positive duration whose average speed exceeds ``max_mph``."""
     return reports.speed_outliers(_t(spark, root).trips())
 
 
 def passenger_count_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trips and their share per recorded passenger count (null its own row)."""
     return reports.passenger_count_distribution(_t(spark, root).trips())
 
 
 def charge_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per file month: distinct trips whose total differs from the sum of its parts, and by how much."""
     return reports.charge_reconciliation(_t(spark, root).trips())
 
 
 def refund_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trips with a negative total per file month and payment type, with the refunded sum."""
     return reports.refund_summary(_t(spark, root).trips())
 
 
 def fare_per_mile_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median fare per mile by pickup hour and pickup borough, for pricing review."""
     t = _t(spark, root)
     return reports.fare_per_mile_by_hour(t.trips(), t.zones())
 
 
 def zone_pair_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and 90th percentile trip minutes per pickup zone, drop-off zone and pickup hour."""
     return reports.zone_pair_travel_times(_t(spark, root).trips())
 
 
 def monthly_zone_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Zones that appear in or disappear from each file month's records compared with the previous file month."""
     return reports.monthly_zone_changes(_t(spark, root).trips())
 
 
@@ -424,14 +450,17 @@ def zone_idle_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_flow_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of zones weighted by trip counts (damping 0.85, self-trips included)."""
     return network.zone_flow_pagerank(_t(spark, root).trips())
 
 
 def zone_components(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of zones linked by at least ``min_trips`` trips between them, both directions together."""
     return network.zone_components(_t(spark, root).trips())
 
 
 def hops_from_airports(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest directed trips from any airport zone to each reachable zone (airports 0)."""
     t = _t(spark, root)
     return network.hops_from_airports(t.trips(), t.zones())
 
@@ -440,19 +469,23 @@ def hops_from_airports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_od_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct (pickup, drop-off) zone pairs per file month, repeats irrelevant."""
     return sketches.approx_distinct_od_pairs(_t(spark, root).trips())
 
 
 def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile fare per pickup borough (rank error n/10000)."""
     t = _t(spark, root)
     return sketches.approx_fare_quantiles(t.trips(), t.zones())
 
 
 def approx_top_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup zones holding at least ``share`` of all records (repeats counted), with their count."""
     return sketches.heavy_pickup_zones(_t(spark, root).trips())
 
 
 def sample_trips_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """A Bernoulli sample of distinct trips: each kept independently with probability ``fraction``."""
     return sketches.sample_trips_by_month(_t(spark, root).trips())
 
 
@@ -460,21 +493,26 @@ def sample_trips_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tip_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted tip of card-paid trips with a positive fare, trained up to ``until``."""
     return models.tip_model(_t(spark, root).trips(), model_path=f"{work_dir(spark, 'tip_model')}/model")
 
 
 def fare_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted metered fare of standard-rate trips from distance, duration, time, zones and vendor."""
     return models.fare_model(_t(spark, root).trips(), model_path=f"{work_dir(spark, 'fare_model')}/model")
 
 
 def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted trip duration in minutes from pickup and drop-off zone, time of day and distance."""
     return models.trip_duration_model(_t(spark, root).trips(), model_path=f"{work_dir(spark, 'trip_duration_model')}/model")
 
 
 def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly pickups per zone for the month after the last file month."""
     return models.zone_demand_forecast(_t(spark, root).trips())
 
 
 def fare_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Robust anomaly score of each distinct trip's fare given distance, duration, rate code and zones."""
     t = _t(spark, root)
     return models.fare_anomaly_scores(t.trips(), t.zones())

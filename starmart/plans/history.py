@@ -112,7 +112,7 @@ def backfill(
     history_path: str,
     progress_path: str,
     quarantine_path: str | None = None,
-    chunk_months: int = 6,
+    chunk_months: int = 12,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Loads every listed month of both layouts into the history, resumable.
