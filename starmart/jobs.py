@@ -493,7 +493,7 @@ def sample_trips_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tip_model(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted tip of card-paid trips with a positive fare, trained up to ``until``."""
+    """Predicted tip of card-paid trips with a positive fare, trained on months up to 2024-06, scored on later ones."""
     return models.tip_model(_t(spark, root).trips(), model_path=f"{work_dir(spark, 'tip_model')}/model")
 
 
