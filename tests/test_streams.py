@@ -134,3 +134,25 @@ def test_landing_watch_loads_each_file_once_across_restarts(spark, small):
     orders = sorted(r.load_order for r in got.collect())
     assert orders == list(range(1, len(paths) + 1))
     assert late_files.count() > 0
+
+
+def test_running_aggregates_survive_restart(spark, small):
+    trips, zones = small.trips(), small.zones()
+    months = sorted(r.file_month for r in trips.select("file_month").distinct().collect())
+    landing, ck, ck2 = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    out, out2 = os.path.join(tempfile.mkdtemp(), "o"), os.path.join(tempfile.mkdtemp(), "o")
+    _land(trips, landing, months[:7])
+
+    def src():
+        return streams.read_stream(spark, landing + "/*", "*.parquet", files_per_trigger=3)
+
+    streams.stream_borough_revenue(spark, src(), zones, out, ck)
+    streams.stream_zone_hourly_counts(spark, src(), out2, ck2)
+    _land(trips, landing, months[7:])
+    got = streams.stream_borough_revenue(spark, src(), zones, out, ck)
+    cols = ["pickup_borough", "trips", "revenue"]
+    assert _rows(got, cols) == _rows(reports.revenue_by_pickup_borough(trips, zones), cols)
+    hourly = streams.stream_zone_hourly_counts(spark, src(), out2, ck2)
+    expect = reports.zone_hourly_demand(trips).select("pickup_location_id", F.col("pickup_hour_start").alias("window_start"), "trips")
+    cols = ["pickup_location_id", "window_start", "trips"]
+    assert _rows(hourly, cols) == _rows(expect, cols)
