@@ -9,8 +9,6 @@ back.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -342,8 +340,9 @@ def sink_replace_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def _namespace(name: str) -> str:
-    return f"{name}_{uuid.uuid4().hex[:10]}"
+# Namespaces the publishing jobs write into; a later run replaces the tables of an earlier one.
+PUBLISH_NAMESPACE = "starmart_published"
+REFRESH_NAMESPACE = "starmart_refresh"
 
 
 def publish_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -353,7 +352,7 @@ def publish_tables(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "publish_tables")
     keyed = _materialise(spark, star.keyed_trips(trips), f"{base}/keyed")
     tables = star.star_schema(trips, t.zones(), keyed=keyed)
-    return sinks.publish_tables(spark, tables, _namespace("starmart"), location=f"{base}/warehouse")
+    return sinks.publish_tables(spark, tables, PUBLISH_NAMESPACE, location=f"{base}/warehouse")
 
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -366,7 +365,7 @@ def refresh_star_schema(spark: SparkSession, root: str, as_of: str = AS_OF) -> D
     """Full refresh for ``as_of``: choose the month, stage it, build and publish the six tables."""
     t = _t(spark, root)
     return refresh.refresh(spark, t.trips(), t.landing(), t.zones(), as_of, work_dir(spark, "refresh_star_schema"),
-                           _namespace("starmart_refresh"))
+                           REFRESH_NAMESPACE)
 
 
 # History ---------------------------------------------------------------------
