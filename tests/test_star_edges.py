@@ -173,3 +173,18 @@ def test_drifted_layout_gives_the_same_tables(spark, zones):
     b = star.star_schema(again, zones, keyed=star.keyed_trips(again))
     for name in a:
         assert sorted(map(str, a[name].collect())) == sorted(map(str, b[name].collect())), name
+
+
+def test_tables_do_not_change_with_partitioning(spark, sf0001):
+    from starmart.tables import TripTables
+
+    t = TripTables(spark, sf0001)
+    trips, zones = t.trips(), t.zones()
+    shuffled = trips.repartition(7, "payment_type")
+    a = star.star_schema(trips, zones, keyed=star.keyed_trips(trips))
+    b = star.star_schema(shuffled, zones, keyed=star.keyed_trips(shuffled))
+    for name in a:
+        assert sorted(map(str, a[name].collect())) == sorted(map(str, b[name].collect())), name
+    fact = a["fact_table"]
+    assert fact.where("trip_id != datetime_id").count() == 0
+    assert fact.agg({"trip_id": "max"}).first()[0] == fact.count() - 1
