@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import calendar_parts
 from starmart.functions.codes import decode_codes
-from starmart.operators.lookup import sort_nulls_last
+
+
+def _small_sorted(df: DataFrame, key: str) -> DataFrame:
+    """A dimension of observed keys in one partition, sorted by key with nulls last.
+
+    The table has one row per distinct key, so gathering it is a tiny
+    shuffle; sorting inside that one partition avoids the sampling job and
+    range shuffle of a global sort. The distinct aggregate before it still
+    runs in parallel.
+    """
+    return df.repartition(1).sortWithinPartitions(F.asc_nulls_last(key))
 
 
 def distinct_keys(df: DataFrame, column: str) -> DataFrame:
@@ -31,7 +41,7 @@ def code_dimension(df: DataFrame, column: str, labels: Mapping[int, str], id_col
     """
     keys = distinct_keys(df, column)
     out = keys.select(F.col(column).alias(id_col), decode_codes(F.col(column), labels).alias(name_col))
-    return sort_nulls_last(out, id_col)
+    return _small_sorted(out, id_col)
 
 
 def lookup_dimension(
@@ -51,7 +61,7 @@ def lookup_dimension(
     keys = distinct_keys(df, column).withColumnRenamed(column, id_col)
     attrs = lookup.select(F.col(on).alias("__on"), *[F.col(a).alias(n) for a, n in attributes.items()])
     joined = keys.join(attrs, keys[id_col] == attrs["__on"], "left").select(id_col, *attributes.values())
-    return sort_nulls_last(joined, id_col)
+    return _small_sorted(joined, id_col)
 
 
 def datetime_dimension(df: DataFrame, key: str, id_col: str, roles: Sequence[tuple[str, str]]) -> DataFrame:
