@@ -188,3 +188,10 @@ def test_tables_do_not_change_with_partitioning(spark, sf0001):
     fact = a["fact_table"]
     assert fact.where("trip_id != datetime_id").count() == 0
     assert fact.agg({"trip_id": "max"}).first()[0] == fact.count() - 1
+
+
+def test_sort_nulls_last(spark):
+    from starmart.operators.lookup import sort_nulls_last
+
+    df = spark.createDataFrame([(None,), (3,), (1,)], "k int")
+    assert [r.k for r in sort_nulls_last(df, "k").collect()] == [1, 3, None]
