@@ -58,25 +58,37 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     return ranks
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(node, component)`` for every node of the undirected ``edges``; component is its smallest node id.
 
-    Minimum-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; it stops when no label changes.
+    Every round hangs each node's neighbours below the smallest node it knows,
+    first the larger neighbours and then the smaller ones. This turns each
+    component into a star around its smallest node in a number of rounds that
+    grows with the logarithm of its size, so a long chain needs few of them.
+    The rounds end when the edges no longer change.
     """
-    e = edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
-    und = _cut(e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
-    labels = _cut(und.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iter):
-        offers = und.join(labels, und["u"] == labels["node"]).select(F.col("v").alias("node"), F.col("label").alias("offer"))
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "node", "left").select("node", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"))
-        nxt = _cut(nxt)
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    ends = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    alone = ends.where("u = v").select(F.col("u").alias("node"))
+    stars = _cut(ends.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    before = None
+    while (now := _summary(stars)) != before:
+        before = now
+        both = stars.union(stars.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u")
+        stars = smaller.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        stars = _cut(stars.union(least.select("u", "m")).distinct())
+    inner = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    outer = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).union(alone.select("node", "node"))
+    return inner.union(outer.distinct().join(inner, "node", "left_anti"))
+
+
+def _summary(edges: DataFrame) -> tuple:
+    """Row count and order-free checksum, to see whether a round has changed anything."""
+    total = F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), total).first())
 
 
 def bfs_hops(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst", node: str = "node",
