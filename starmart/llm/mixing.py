@@ -24,6 +24,8 @@ from starmart.session import checkpoint_root
 
 #: Steps of the seeded order in which the last document of a pattern is searched.
 STEPS = 1 << 12
+#: Documents chosen by size at the end to come closer to each pattern's share.
+FITTED = 2
 
 
 def quotas(sizes: dict, weights: dict, total: float, repeats: int) -> dict:
@@ -112,8 +114,9 @@ def mix(docs: DataFrame, weights: list[float], repeats: int = 3, total: int | No
     white space; a null text has none. copies says how often the mix takes the
     document, at most ``repeats`` times, and taken is size times copies; the
     words taken for a source come within one document of its target.
-    source_size and target are arrays with a value for each of the sources. Equal ids are told apart by
-    their size only, so repeated rows are taken alike. No rows give none.
+    source_size and target are arrays with a value for each of the sources.
+    Equal ids are told apart by their size only, so repeated rows are taken
+    alike. No rows give none.
     """
     checkpoint_root(docs.sparkSession)
     member = F.array_sort(F.array_distinct(F.col(sources)))
@@ -151,16 +154,29 @@ def mix(docs: DataFrame, weights: list[float], repeats: int = 3, total: int | No
     steps = steps.where("before < goal AND before + words >= goal").select("key", F.col("step").alias("last"), "before")
     joined = joined.withColumn("key", key).join(steps.hint("broadcast"), "key", "left")
 
-    inside = Window.partitionBy("key").orderBy("order", "doc_id", "size")
-    edge = joined.where("step = last").withColumn("end", F.col("before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-    # The document that crosses the goal is taken if that comes closer to it.
-    edge = edge.withColumn("again", F.col("end") - F.col("size") / 2 <= F.col("more")).drop("end")
+    inside = Window.partitionBy("key").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    edge = joined.where("step = last").withColumn("again", F.col("before") + F.sum("size").over(inside) <= F.col("more"))
     rest = joined.where("last IS NULL OR step <> last").withColumn("again", F.coalesce(F.col("step") < F.col("last"), F.lit(False)))
-    chosen = rest.unionByName(edge).withColumn("copies", F.col("copies") + F.col("again").cast("long"))
+    chosen = rest.unionByName(edge).select("doc_id", "sources", "size", "source_size", "target", "copies", "more", "order", "key", "again")
+    for _ in range(FITTED):
+        chosen = _with_best_fit(chosen)
+    chosen = chosen.withColumn("copies", F.col("copies") + F.col("again").cast("long"))
     taken = F.col("size") * F.col("copies")
     return chosen.select("doc_id", "sources", "size", "source_size", "target", "copies", taken.alias("taken"))
 
 
+def _with_best_fit(chosen: DataFrame) -> DataFrame:
+    """Takes one more document for each pattern, the one whose size fits best what is still missing, if that helps."""
+    missing = F.first("more") - F.sum(F.when(F.col("again"), F.col("size")).otherwise(0))
+    missing = chosen.groupBy("key").agg(missing.alias("missing")).where("missing > 0").hint("broadcast")
+    left = chosen.where("NOT again").join(missing, "key").where("size > 0 AND size < 2 * missing")
+    best = left.groupBy("key").agg(F.min(F.struct(F.abs(F.col("size") - F.col("missing")), "order", "doc_id")).alias("fit"))
+    best = best.select("key", F.col("fit.order").alias("fit_order"), F.col("fit.doc_id").alias("fit_id")).hint("broadcast")
+    fits = (F.col("order") == F.col("fit_order")) & F.col("doc_id").eqNullSafe(F.col("fit_id"))
+    again = F.col("again") | F.coalesce(fits, F.lit(False))
+    return chosen.join(best, "key", "left").withColumn("again", again).select(chosen.columns)
+
+
 def repeat_documents(docs: DataFrame, mixed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it. ``mixed`` is what :func:`mix` gave for the same rows."""
     copies = mixed.select(F.col("doc_id").alias("__id"), F.col("size").alias("__size"), F.col("copies").cast("int").alias("__copies"))
