@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.encoding import encoder
+from starmart.llm.encoding import TextEncoder
 from starmart.session import checkpoint_root
 
 ID_BYTES = 4
@@ -84,7 +84,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 4096, end_id: int = 2, op
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(vocabulary).encode, end_id.to_bytes(ID_BYTES, "little")
+        encode, end = TextEncoder(vocabulary).encode, end_id.to_bytes(ID_BYTES, "little")
         part = TaskContext.get().partitionId()
         windows, sequence = OpenWindows(size, open_windows), (part + 1) << 32
         for batch in batches:

@@ -23,7 +23,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.encoding import encoder
+from starmart.llm.encoding import TextEncoder
 
 CONTENTS = "contents"
 INDEX = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
@@ -84,7 +84,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, length: int =
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_encoder = encoder(vocabulary)
+        text_encoder = TextEncoder(vocabulary)
         schema = sequence_schema(length, text_encoder.tokenizer.get_vocab_size())
         store, folder = _store(path)
         name, first, docs_written, tokens = f"{uuid.uuid4().hex}.arrow", None, 0, 0
