@@ -112,7 +112,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, length: int =
     store, folder = _store(path)
     store.create_dir(folder, recursive=True)
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    ordered = source.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = source.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     files = ordered.mapInArrow(write, "name string, n_docs long, n_tokens long")
     files.withColumn("part", F.spark_partition_id()).write.parquet(f"{path}/{CONTENTS}")
 
