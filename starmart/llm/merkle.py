@@ -67,7 +67,8 @@ def with_next(docs: DataFrame, columns: list[str], doc_id: str = "doc_id", order
     followed by the one with the smallest id.
     """
     spark = docs.sparkSession
-    starts = range_starts(docs, doc_id, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Several ranges for each task, so that tasks get about equally many.
+    starts = range_starts(docs, doc_id, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     number, first = range_of(F.col(doc_id), starts or [0])
     last = max(len(starts) - 1, 0)
     ahead = F.when(number == 0, F.lit(last)).otherwise(number - 1)

@@ -13,15 +13,13 @@ compares one block of queries with one of candidates.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors in a block of candidates and in a block of queries, on average.
-CANDIDATES, QUERIES = 1 << 14, 1 << 10
+CANDIDATES, QUERIES = 1 << 12, 1 << 10
 #: Dimensions added between two checks of the bounds.
 STEP = 16
 
