@@ -1,11 +1,12 @@
 """Command line: run one job over a folder of input tables.
 
-    python -m starmart refresh --root PATH --as-of YYYY-MM --namespace NAME
+    python -m starmart refresh --files FOLDER --zones FILE --as-of YYYY-MM --warehouse PATH
     python -m starmart run JOB --root PATH [--show N]
 
 ``refresh`` is the scheduled full refresh as one Spark application: choose the
-newest monthly file not after ``--as-of``, stage it, build the six star-schema
-tables and publish them into ``--namespace``. ``run`` executes any job of
+newest monthly file of ``--files`` not after ``--as-of``, build the six
+star-schema tables with the zone lookup (Parquet or CSV) and publish them in the
+folder ``--warehouse``, where later processes find them. ``run`` executes any job of
 :mod:`starmart.jobs` and prints its first rows.
 """
 
@@ -17,16 +18,17 @@ import datetime as dt
 from starmart import jobs
 from starmart.plans import refresh
 from starmart.session import build_session, work_dir
-from starmart.tables import TripTables
+from starmart.sources import scan_csv_lookup, scan_zone_lookup
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="starmart")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refresh", help="choose, stage, build and publish the star schema")
-    r.add_argument("--root", required=True)
+    r.add_argument("--files", required=True)
+    r.add_argument("--zones", required=True)
     r.add_argument("--as-of", default=dt.datetime.now(dt.timezone.utc).strftime("%Y-%m"))
-    r.add_argument("--namespace", default="starmart")
+    r.add_argument("--warehouse", required=True)
     r.add_argument("--master", default=None)
     j = sub.add_parser("run", help="run one job and show its first rows")
     j.add_argument("job")
@@ -37,9 +39,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master) if args.master else build_session()
     if args.command == "refresh":
-        t = TripTables(spark, args.root)
-        counts = refresh.refresh(spark, t.trips(), t.landing(), t.zones(), args.as_of, work_dir(spark, "refresh"), args.namespace)
-        counts.show(truncate=False)
+        csv = args.zones.endswith(".csv")
+        zones = scan_csv_lookup(spark, args.zones) if csv else scan_zone_lookup(spark.read.parquet(args.zones))
+        refresh.refresh_from_files(spark, args.files, zones, args.as_of, work_dir(spark, "refresh"), args.warehouse).show(truncate=False)
     else:
         getattr(jobs, args.job)(spark, args.root).show(args.show, truncate=False)
 

@@ -105,7 +105,7 @@ def surrogate_key_join(spark: SparkSession, root: str) -> DataFrame:
     trips = t.trips()
     keyed = star.keyed_trips(trips)
     tables = star.star_schema(trips, t.zones(), keyed=keyed)
-    dims = {k: (v if k == "datetime_dim" else checked_small(v)) for k, v in tables.items()}
+    dims = {k: (v if k == "datetime_dim" else checked_small(v)) for k, v in tables.items() if k != "fact_table"}
     return star.fact_table_joined(keyed, dims)
 
 

@@ -32,17 +32,3 @@ def dedup_rows(df: DataFrame, order_col: str = "src_pos", columns: Sequence[str]
     keys = _data_columns(df, order_col, columns)
     out = df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
     return out.select(*df.columns) if columns is None else out
-
-
-def mark_repeats(df: DataFrame, order_col: str = "src_pos", flag: str = "is_repeat") -> DataFrame:
-    """Every row, with ``flag`` true when an equal record landed earlier.
-
-    Joins each row to the smallest ``order_col`` of its copy set (null-safe on
-    every data column), so the check is skew-safe through the same partial
-    aggregate as :func:`dedup_rows`.
-    """
-    keys = _data_columns(df, order_col, None)
-    first = df.groupBy(*keys).agg(F.min(order_col).alias("__first"))
-    cond = [df[k].eqNullSafe(first[k]) for k in keys]
-    joined = df.join(first, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], (df[order_col] > F.col("__first")).alias(flag))

@@ -22,18 +22,18 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
-             damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300, check_every: int = 5) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, max_iter: int = 10_000, check_every: int = 5) -> DataFrame:
     """Weighted PageRank ``(node, rank)`` over the nodes of ``edges`` (either role).
 
     r(v) = (1-d)/N + d * (sum over u of r(u) w(u,v)/W(u) + dangling/N), where
     W(u) is u's outgoing weight and ``dangling`` the rank held by nodes with
     no outgoing edge, spread evenly over all N nodes. Iterates until the
     mean L1 change per step over the last ``check_every`` steps falls below
-    ``tol``, or ``max_iter`` steps. Ranks are positive and sum to 1. The
+    ``tol``; if ``max_iter`` steps don't suffice, it fails. Ranks are positive and sum to 1. The
     vertex table is checkpointed every step, so the plan stays one step deep.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
-    e = e.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    e = _cut(e.groupBy("src", "dst").agg(F.sum("w").alias("w")))
     out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
     norm = _cut(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")))
     nodes = _cut(e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct())
@@ -55,6 +55,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             if delta is not None and delta < tol * check_every:
                 break
             prev = ranks
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} steps")
     return ranks
 
 
@@ -91,14 +93,13 @@ def _summary(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), total).first())
 
 
-def bfs_hops(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst", node: str = "node",
-             max_iter: int = 100_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst", node: str = "node") -> DataFrame:
     """``(node, hops)``: fewest directed steps from any source node; sources have 0, unreachable nodes are absent."""
     e = _cut(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct())
     visited = _cut(sources.select(F.col(node).alias("node")).distinct().withColumn("hops", F.lit(0)))
     frontier = visited
     k = 0
-    while k < max_iter:
+    while True:
         k += 1
         reached = frontier.join(e, frontier["node"] == e["src"]).select(F.col("dst").alias("node")).distinct()
         new = reached.join(visited, "node", "left_anti").withColumn("hops", F.lit(k))

@@ -76,6 +76,7 @@ def dense_row_id(
     # bound; with partitions its size depends on how the partitions interleave,
     # so the join is left to adaptive execution, which broadcasts it when small.
     renamed = renamed if parts else F.broadcast(renamed)
-    joined = numbered.join(renamed, [numbered[k].eqNullSafe(F.col(f"__o_{k}")) for k in keys])
+    # Plain equality, as no key is null: both sides keep the partitioning of the numbering.
+    joined = numbered.join(renamed, [numbered[k] == F.col(f"__o_{k}") for k in keys])
     out = joined.withColumn(id_col, (F.col("__offset") + F.col("__rn") - 1).cast("long"))
     return out.drop("__bucket", "__rn", "__offset", *[f"__o_{k}" for k in keys])

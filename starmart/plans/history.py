@@ -21,6 +21,7 @@ from starmart.plans.star import survivors
 from starmart.schemas import LEGACY_FILE_PATTERN, MONTHLY_FILE_PATTERN, ORDER_COL, TRIP_COLUMNS
 from starmart.sources.landing import monthly_files
 from starmart.sources.legacy import conform_legacy_trips
+from starmart.storage import exists
 
 HISTORY_COLUMNS = ["file_month", "trip_id", "src_pos", "pickup_location_id", "payment_type_id", "total_amount"]
 
@@ -89,7 +90,11 @@ def merge_month(spark: SparkSession, history_path: str, delivered: DataFrame, mo
         .alias("action")
     )
     counts = classified.groupBy("action").agg(F.count(F.lit(1)).alias("rows")).collect()
-    write_months(fresh, history_path)
+    if any(r["action"] != "delete" for r in counts):
+        write_months(fresh, history_path)
+    else:
+        # A month delivered empty has no partition to overwrite dynamically, so its own folder gets an empty file.
+        fresh.drop("file_month").write.mode("overwrite").parquet(f"{history_path}/file_month={month}")
     return spark.createDataFrame([(r["action"], r["rows"]) for r in counts], "action string, rows bigint")
 
 
@@ -129,7 +134,7 @@ def backfill(
     """
     months = [(r["file_month"], r["layout"]) for r in backfill_months(listing).orderBy("file_month").collect()]
     done = set()
-    if _exists(spark, progress_path):
+    if exists(spark, progress_path):
         done = {r["file_month"] for r in spark.read.parquet(progress_path).select("file_month").collect()}
     pending = [m for m in months if m[0] not in done]
     chunks = [pending[i : i + chunk_months] for i in range(0, len(pending), chunk_months)]
@@ -162,18 +167,14 @@ def backfill(
             .agg(F.count(F.lit(1)).alias("trips_loaded"))
         )
         st = stats[0] if len(stats) == 1 else stats[0].unionByName(stats[1])
-        record = st.join(loaded, "file_month", "left").select(
-            "file_month", "rows_read", "rows_quarantined", F.coalesce("trips_loaded", F.lit(0)).cast("long").alias("trips_loaded")
+        # A listed month without records counts as loaded, too.
+        listed = spark.createDataFrame([(m,) for m, _ in chunk], "file_month string")
+        counts = ["rows_read", "rows_quarantined", "trips_loaded"]
+        record = listed.join(st, "file_month", "left").join(loaded, "file_month", "left").select(
+            "file_month", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]
         )
         record.write.mode("append").parquet(progress_path)
-    return spark.read.parquet(progress_path) if _exists(spark, progress_path) else None
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    return spark.read.parquet(progress_path) if exists(spark, progress_path) else None
 
 
 def cumulative_zone_dim(current: DataFrame, legacy_conformed: DataFrame, zones: DataFrame) -> DataFrame:

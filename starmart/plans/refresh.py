@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import star
-from starmart.schemas import TRIP_COLUMNS
 from starmart.sinks.tables import publish_tables, stage_snapshot
+from starmart.sinks.warehouse import publish_to_warehouse
 from starmart.sources.landing import latest_month
+from starmart.sources.raw_months import latest_raw_month
 
 
 def refresh(spark: SparkSession, trips: DataFrame, listing: DataFrame, zones: DataFrame, as_of: str,
@@ -30,10 +31,25 @@ def refresh(spark: SparkSession, trips: DataFrame, listing: DataFrame, zones: Da
     point ends in the same state. Returns ``(table_name, row_count)``.
     """
     month = latest_month(listing, as_of)
-    staged_path = stage_snapshot(trips.where(F.col("file_month") == month), os.path.join(work, "staging"))
-    staged = spark.read.parquet(staged_path).select(*TRIP_COLUMNS)
+    tables = build_tables(spark, trips.where(F.col("file_month") == month), zones, work)
+    return publish_tables(spark, tables, namespace, location=os.path.join(work, "warehouse"))
+
+
+def refresh_from_files(spark: SparkSession, folder: str, zones: DataFrame, as_of: str, work: str, warehouse: str) -> DataFrame:
+    """Builds the six tables from the newest monthly file in ``folder`` not after ``as_of`` and publishes them in ``warehouse``.
+
+    They stay readable for later processes (see :mod:`starmart.sinks.warehouse`).
+    Without a qualifying file, or after a stop at any moment, the tables
+    published before stay as they were.
+    """
+    return publish_to_warehouse(spark, build_tables(spark, latest_raw_month(spark, folder, as_of), zones, work), warehouse)
+
+
+def build_tables(spark: SparkSession, trips: DataFrame, zones: DataFrame, work: str) -> dict[str, DataFrame]:
+    """The six tables of ``trips``, staged and keyed once below ``work``; the fact table comes last."""
+    staged_path = stage_snapshot(trips, os.path.join(work, "staging"))
+    staged = spark.read.parquet(staged_path)
     keyed_path = os.path.join(work, "keyed")
     star.keyed_trips(staged).write.mode("overwrite").parquet(keyed_path)
     keyed = spark.read.parquet(keyed_path)
-    tables = star.star_schema(staged, zones, keyed=keyed)
-    return publish_tables(spark, tables, namespace, location=os.path.join(work, "warehouse"))
+    return star.star_schema(staged, zones, keyed=keyed)

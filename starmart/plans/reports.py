@@ -79,7 +79,7 @@ def daily_revenue(trips: DataFrame) -> DataFrame:
 
 def dedup_with_copies(trips: DataFrame) -> DataFrame:
     """Distinct trips with ``copies``, the number of records of each (one shuffle for both)."""
-    return trips.groupBy(*TRIP_DATA_COLUMNS).agg(F.min(ORDER_COL).alias(ORDER_COL), F.count(F.lit(1)).alias("copies"))
+    return trips.groupBy(*[c for c in trips.columns if c != ORDER_COL]).agg(F.min(ORDER_COL).alias(ORDER_COL), F.count(F.lit(1)).alias("copies"))
 
 
 def monthly_summary(trips: DataFrame) -> DataFrame:

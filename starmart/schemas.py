@@ -46,19 +46,6 @@ TRIP_DATA_COLUMNS = [c for c in TRIP_COLUMNS if c != ORDER_COL]
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 
-# The nine charge columns, in layout order.
-CHARGE_COLUMNS = [
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "improvement_surcharge",
-    "total_amount",
-    "congestion_surcharge",
-    "Airport_fee",
-]
-
 # Older layout (2021-2022 files): wider ids, timestamps as text, counts as doubles.
 LEGACY_SCHEMA = T.StructType(
     [
@@ -149,16 +136,6 @@ NA_TOKENS = [
 ]
 
 # Monthly file name of the current layout, relative to the storage root.
-MONTHLY_FILE_PATTERN = r"^landing/yellow_taxi/yellow_tripdata_(\d{4}-(?:0[1-9]|1[0-2]))\.parquet$"
+MONTHLY_FILE_PATTERN = r"^landing/yellow_taxi/yellow_tripdata_(\d{4}-(?:0[1-9]|1[0-2]))\.parquet\z"
 # Monthly file name of the older layout.
-LEGACY_FILE_PATTERN = r"^landing/yellow_taxi_v1/yellow_tripdata_(\d{4}-(?:0[1-9]|1[0-2]))\.parquet$"
-
-# Dimension tables in publishing order: dimensions first, the fact table last.
-STAR_TABLES = [
-    "datetime_dim",
-    "rate_code_dim",
-    "pickup_location_dim",
-    "dropoff_location_dim",
-    "payment_type_dim",
-    "fact_table",
-]
+LEGACY_FILE_PATTERN = r"^landing/yellow_taxi_v1/yellow_tripdata_(\d{4}-(?:0[1-9]|1[0-2]))\.parquet\z"

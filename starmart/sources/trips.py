@@ -10,8 +10,6 @@ from starmart.functions.timestamps import parse_wallclock_text
 from starmart.operators.lookup import checked_small
 from starmart.schemas import ORDER_COL, TRIP_SCHEMA
 
-# Files of one scan are numbered by path; the rank goes above the row index.
-_FILE_SHIFT = 40
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -54,19 +52,21 @@ def _strict_timestamp(c: Column) -> Column:
 def with_landing_order(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
     """Adds ``order_col`` from the position of each row in its file, when absent.
 
-    The position is ``file rank by path << 40 | row index within the file``,
-    one long, so it sorts by file and then by row and keeps ``min`` a hash
-    aggregate. The file rank comes from the small table of distinct paths.
+    Positions run from 0 without gaps, through the files in order of their
+    paths. Where a file starts follows from the row counts of those before it,
+    one number per file.
     """
     if order_col in df.columns:
         return df
-    with_meta = df.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.row_index").alias("__row"))
-    paths = with_meta.select("__path").distinct()
-    # One row per file: a bounded table, so ordering it in one partition is cheap.
-    ranked = paths.select("__path", (F.dense_rank().over(Window.orderBy("__path")) - 1).alias("__file"))
-    out = with_meta.join(checked_small(ranked), "__path")
-    pos = F.shiftleft(F.col("__file").cast("long"), _FILE_SHIFT) + F.col("__row")
-    return out.select(pos.alias(order_col), *[F.col(f"`{c}`") for c in df.columns])
+    row = F.col("_metadata.row_index")
+    if len(df.inputFiles()) == 1:
+        return df.select(row.alias(order_col), "*")
+    with_meta = df.select("*", F.col("_metadata.file_path").alias("__path"), row.alias("__row"))
+    counts = with_meta.groupBy("__path").agg((F.max("__row") + 1).alias("__n"))
+    before = Window.orderBy("__path").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("__path", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    out = with_meta.join(checked_small(starts), "__path")
+    return out.select((F.col("__start") + F.col("__row")).alias(order_col), *[F.col(f"`{c}`") for c in df.columns])
 
 
 def scan_trip_records(spark: SparkSession, path: str, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from starmart.schemas import MONTHLY_FILE_PATTERN
 from starmart.sources.landing import monthly_files
-from starmart.streaming.streams import BATCH, _earlier, _exists, _write_batch, run_to_end
+from starmart.streaming.streams import BATCH, _earlier, _write_batch, run_to_end
+from starmart.storage import exists
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -56,7 +57,7 @@ def watch(spark: SparkSession, listing: DataFrame, trips: DataFrame, out: str, c
         _write_batch(log, log_path, batch_id)
 
     run_to_end(listing.writeStream.foreachBatch(each), checkpoint)
-    if not _exists(spark, log_path):
+    if not exists(spark, log_path):
         return spark.createDataFrame([], "path string, file_month string, load_order int, records bigint")
     log = spark.read.parquet(log_path)
     order = Window.orderBy("modified_at", "path")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import minutes_between
 from starmart.operators.order import prior_max
 from starmart.schemas import ORDER_COL, PICKUP
-from starmart.streaming.streams import BATCH, _exists, _write_batch, run_to_end
+from starmart.streaming.streams import BATCH, _write_batch, run_to_end
+from starmart.storage import exists
 
 # A record is late when its pickup is more than this many minutes before the latest seen.
 LATE_AFTER_MINUTES = 24 * 60
@@ -43,7 +44,7 @@ def stream_late_records(spark: SparkSession, source: DataFrame, out: str, checkp
 
     def carried(batch_id: int) -> Column | None:
         # The latest pickup of earlier batches, as a scalar subquery over the state rows.
-        if not _exists(spark, state_path):
+        if not exists(spark, state_path):
             return None
         try:
             earlier = spark.read.parquet(state_path).where(F.col(BATCH) < batch_id)
@@ -57,6 +58,6 @@ def stream_late_records(spark: SparkSession, source: DataFrame, out: str, checkp
         _write_batch(batch.agg(F.max(PICKUP).alias("max_pickup")), state_path, batch_id)
 
     run_to_end(source.writeStream.foreachBatch(each), checkpoint)
-    if not _exists(spark, late_path):
+    if not exists(spark, late_path):
         return spark.createDataFrame([], f"{ORDER_COL} bigint, file_month string, {PICKUP} timestamp_ntz, seen_max timestamp_ntz, lateness_minutes double")
     return spark.read.parquet(late_path).select(ORDER_COL, "file_month", PICKUP, "seen_max", "lateness_minutes")

@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.schemas import LANDING_SCHEMA
 from starmart.sources.trips import conform_to_schema, scan_trip_records
@@ -45,7 +44,3 @@ class TripTables:
     def landing(self) -> DataFrame:
         """The landing folder listing."""
         return conform_to_schema(self.spark.read.parquet(self.path("landing_files")), LANDING_SCHEMA)
-
-    def airport_zone_ids(self) -> DataFrame:
-        """Ids of zones whose service zone is exactly ``Airports``."""
-        return self.zones().where(F.col("service_zone") == F.lit("Airports")).select("LocationID")
