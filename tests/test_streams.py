@@ -8,8 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.dedup import dedup_rows
 from starmart.plans import reports, star
 from starmart.schemas import LEGACY_SCHEMA, TRIP_COLUMNS
+from starmart.session import work_dir
 from starmart.streaming import late, streams
 from starmart.tables import TripTables
 from tests.compare import _norm
@@ -156,3 +158,21 @@ def test_running_aggregates_survive_restart(spark, small):
     expect = reports.zone_hourly_demand(trips).select("pickup_location_id", F.col("pickup_hour_start").alias("window_start"), "trips")
     cols = ["pickup_location_id", "window_start", "trips"]
     assert _rows(hourly, cols) == _rows(expect, cols)
+
+
+def test_copies_in_falling_order_across_a_restart(spark, sf0001):
+    """Later batches bring copies with smaller positions: the smallest stays, ids don't change."""
+    trips = TripTables(spark, sf0001).trips().limit(40).checkpoint()
+    folder, out = work_dir(spark, "falling"), work_dir(spark, "falling_out")
+    zones = TripTables(spark, sf0001).zones()
+    ids = []
+    for low in (1000, 500, 0):
+        trips.withColumn("src_pos", F.col("src_pos") + low * 1_000_000).coalesce(1).write.mode("append").parquet(folder)
+        source = streams.read_stream(spark, folder, "*.parquet")
+        distinct = streams.stream_dedup(spark, source, f"{out}/dedup", f"{out}/dedup_checkpoint")
+        fact = streams.stream_star_ingest(spark, source, zones, f"{out}/star", f"{out}/star_checkpoint")
+        ids.append({r["trip_id"] for r in fact.collect()})
+    expected = {r["src_pos"] for r in dedup_rows(trips).collect()}
+    assert {r["src_pos"] for r in distinct.collect()} == expected == {r["src_pos"] for r in fact.collect()}
+    assert ids[0] == ids[1] == ids[2] == {r["datetime_id"] for r in spark.read.parquet(f"{out}/star/datetime_dim").collect()}
+    assert "rate_code_name" in spark.read.parquet(f"{out}/star/rate_code_dim").columns
