@@ -65,12 +65,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     n, m = whole.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     blocks, query_blocks = n // CANDIDATES + 1, m // QUERIES + 1
 
+    # Both sides name blocks by ints: keys of different types would be dealt to different tasks.
     own = F.xxhash64("id")
-    candidates = whole.select("id", "v", F.size("v").alias("dims"), F.pmod(own, F.lit(blocks)).alias("c"),
+    candidates = whole.select("id", "v", F.size("v").alias("dims"), F.pmod(own, F.lit(blocks)).cast("int").alias("c"),
                               F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"))
     queries = whole.where("asks").dropDuplicates(["id"])
     queries = queries.select("id", "v", F.size("v").alias("dims"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("c"),
-                             F.pmod(own, F.lit(query_blocks)).alias("q"))
+                             F.pmod(own, F.lit(query_blocks)).cast("int").alias("q"))
 
     def compare(asked: pa.Table, given: pa.Table) -> pa.Table:
         found: list[tuple] = []

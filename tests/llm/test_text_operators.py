@@ -210,12 +210,18 @@ def test_quotas_and_flow():
     assert flow == {(("a",), "a"): 100, (("a", "b"), "a"): 0, (("a", "b"), "b"): 100, (("b",), "b"): 20}
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("blocks", [(1 << 12, 1 << 10), (40, 3)])
+def test_top_k_equals_brute_force(spark, monkeypatch, blocks):
+    monkeypatch.setattr("starmart.llm.top_k.CANDIDATES", blocks[0])
+    monkeypatch.setattr("starmart.llm.top_k.QUERIES", blocks[1])
+    # Every block in a task of its own, as on large tables.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = np.random.default_rng(2)
     vectors = [(i, rng.normal(size=32).round(1).tolist()) for i in range(400)] + [(900, [0.5] * 32), (901, [0.5] * 32)]
     odd = [(902, None), (903, [None] * 32), (904, [float("nan")] * 32), (905, [float("inf")] * 32), (None, [1.0] * 32), (906, [1.0, 2.0])]
     frame = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<float>").withColumn("score", F.lit("clash"))
     got = sorted(map(tuple, top_k(frame, F.col("vec_id") % 50 == 0, k=5).collect()))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     ids = np.array([i for i, _ in vectors])
     whole = np.floor(1024 * np.array([v for _, v in vectors], np.float32).astype(float)).astype(int)
     expected = []
