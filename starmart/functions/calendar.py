@@ -52,6 +52,11 @@ def wallclock_micros(c: Column) -> Column:
     return F.unix_date(F.to_date(c)).cast("long") * 86_400_000_000 + day_micros + (seconds * 1_000_000).cast("long")
 
 
+def wallclock_hour(hours: Column) -> Column:
+    """The wall-clock timestamp that many whole hours after 1970-01-01 00:00, the reverse of :func:`wallclock_micros`."""
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(F.lit(0), hours.cast("int"))
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """``end - start`` in minutes with fractions, on wall-clock values (no zone, no daylight saving)."""
     return (wallclock_micros(end) - wallclock_micros(start)) / F.lit(60_000_000.0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart import sinks, sources
 from starmart.operators.lookup import checked_small
-from starmart.plans import history, legacy, models, network, quality, refresh, reports, sketches, star
+from starmart.plans import fleet, history, legacy, models, network, profiles, quality, refresh, reports, sketches, star
 from starmart.schemas import LANDING_SCHEMA, LEGACY_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from starmart.session import work_dir
 from starmart.streaming import landing_watch, late, streams
@@ -386,6 +386,30 @@ def backfill_history(spark: SparkSession, root: str) -> DataFrame:
                             f"{base}/quarantine")
 
 
+# Fleet -----------------------------------------------------------------------
+
+
+def taxis_in_use_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Highest and mean number of trips under way at once in every clock hour, to size the fleet."""
+    return fleet.taxis_in_use_by_hour(_t(spark, root).trips())
+
+
+def airport_queue_times(spark: SparkSession, root: str) -> DataFrame:
+    """Time from a drop-off at an airport to the next pickup there, by hour, to size the taxi queue."""
+    t = _t(spark, root)
+    return fleet.airport_queue_times(t.trips(), t.zones())
+
+
+def shared_ride_potential(spark: SparkSession, root: str) -> DataFrame:
+    """Most pairs of trips per pickup zone that could have shared a taxi, to judge where sharing would pay."""
+    return fleet.shared_ride_potential(_t(spark, root).trips())
+
+
+def zone_usage_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup zones in groups of similar use over the week, to plan supply for each kind of zone."""
+    return profiles.zone_usage_profiles(_t(spark, root).trips())
+
+
 # Streams -------------------------------------------------------------------
 
 

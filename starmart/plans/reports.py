@@ -11,6 +11,8 @@ sees at most one row per zone and partition.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -206,25 +208,37 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, qs: di
                     weight_col: str | None = None) -> DataFrame:
     """Exact lower quantiles per group: the smallest value ``v`` with at least ``q * n`` values ``<= v``.
 
-    Values are first counted per (group, value), so a hot group is reduced
-    map-side to its distinct values; a running count over those, partitioned
-    by group, finds each quantile. Memory per task follows the number of
-    distinct values in a group, not its row count. ``weight_col`` gives each
-    input row a multiplicity (for input that is already counted). The result
-    has the group columns, ``n`` and one column per entry of ``qs``.
+    Values are first counted per (group, value), then per range of values.
+    The running count over a group's ranges, a few hundred rows, finds those
+    that hold a quantile, and only their values are ordered, so no task
+    orders a whole group. ``weight_col`` gives each input row a multiplicity
+    (for input that is already counted). Each ``q`` is above 0 and at most 1.
+    The result has the group columns, ``n`` and one column per entry of ``qs``.
     """
     weight = F.col(weight_col) if weight_col else F.lit(1)
+    value = F.col(value_col)
     counted = df.groupBy(*group_cols, value_col).agg(F.sum(weight).alias("__c"))
-    w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    cum = counted.select(
-        *group_cols, value_col, F.sum("__c").over(w).alias("__cum"), F.sum("__c").over(Window.partitionBy(*group_cols)).alias("__n")
-    )
-    aggs = [F.first("__n").cast("long").alias("n")]
-    for name, q in qs.items():
-        fr = Fraction(q).limit_denominator(1_000_000)
-        reached = F.col("__cum") * F.lit(fr.denominator) >= F.col("__n") * F.lit(fr.numerator)
-        aggs.append(F.min(F.when(reached, F.col(value_col))).alias(name))
-    return cum.groupBy(*group_cols).agg(*aggs)
+    # Grows with the value, by 64 for each factor of e.
+    counted = counted.withColumn("__range", F.rint(F.signum(value) * F.log1p(F.abs(value)) * 64))
+
+    def reached(count: Column, q: float) -> Column:
+        share = Fraction(q).limit_denominator(1_000_000)
+        return count * F.lit(share.denominator) >= F.col("__n") * F.lit(share.numerator)
+
+    group = Window.partitionBy(*group_cols)
+    before = F.coalesce(F.sum("__in").over(group.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = counted.groupBy(*group_cols, "__range").agg(F.sum("__c").alias("__in"))
+    ranges = ranges.select("*", before.alias("__before"), F.sum("__in").over(group).alias("__n"))
+    holds = [~reached(F.col("__before"), q) & reached(F.col("__before") + F.col("__in"), q) for q in qs.values()]
+    ranges = ranges.where(reduce(or_, holds)).drop("__in")
+
+    keys = [*group_cols, "__range"]
+    ranges = ranges.withColumnsRenamed({k: f"__of_{k}" for k in keys})
+    held = counted.join(ranges, [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in keys])
+    inside = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    held = held.withColumn("__cum", F.col("__before") + F.sum("__c").over(inside))
+    found = [F.min(F.when(reached(F.col("__cum"), q), value)).alias(name) for name, q in qs.items()]
+    return held.groupBy(*group_cols).agg(F.first("__n").cast("long").alias("n"), *found)
 
 
 def exact_fare_percentiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -407,8 +421,7 @@ def fare_per_mile_by_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     Over distinct trips with a pickup, a positive distance and a positive
     fare. The median is the smallest value with at least half of the group's
-    values at or below it; values are counted per (group, value) first so a
-    hot group is reduced before its running count.
+    values at or below it.
     """
     t = survivors(trips).where(F.col(PICKUP).isNotNull() & (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
     t = t.select("PULocationID", F.hour(PICKUP).cast("int").alias("pickup_hour"), (F.col("fare_amount") / F.col("trip_distance")).alias("fare_per_mile"))
@@ -458,3 +471,27 @@ def zone_pair_travel_times(trips: DataFrame) -> DataFrame:
     keys = ["pickup_location_id", "dropoff_location_id", "pickup_hour"]
     q = exact_quantiles(t, keys, "minutes", {"median_minutes": 0.5, "p90_minutes": 0.9})
     return q.select(*keys, F.col("n").alias("trips"), "median_minutes", "p90_minutes")
+
+
+def net_of_refunds(trips: DataFrame) -> DataFrame:
+    """Trips per file month after refunds have cancelled the trips they reverse.
+
+    ``trips`` are distinct already. A refund has a negative total; it cancels
+    one trip with the opposite total and equal month, vendor, times and zones.
+    All trips that a refund can cancel are alike in these columns, so counting
+    both kinds per combination gives the most that can be cancelled.
+    """
+    same = ["file_month", "VendorID", PICKUP, DROPOFF, "PULocationID", "DOLocationID"]
+    refund = F.coalesce(F.col("total_amount") < 0, F.lit(False))
+    counted = trips.groupBy(*same, F.abs("total_amount").alias("total")).agg(
+        F.count_if(refund).alias("refunds"), F.count_if(~refund).alias("others")
+    ).withColumn("cancelled", F.least("refunds", "others"))
+    kept = F.col("others") - F.col("cancelled")
+    priced = F.sum(F.when(F.col("total").isNotNull(), kept))
+    return counted.groupBy("file_month").agg(
+        F.sum(F.col("refunds") + F.col("others")).alias("trips"),
+        F.sum("cancelled").alias("cancelled"),
+        F.sum(F.col("refunds") - F.col("cancelled")).alias("open_refunds"),
+        F.sum(kept).alias("kept_trips"),
+        F.try_divide(F.sum(F.when(kept > 0, F.col("total") * kept)), priced).alias("mean_total"),
+    )

@@ -25,9 +25,6 @@ def build_session(master: str = "local[*]", app: str = "starmart", shuffle_parti
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at
     run time; skew-join splitting handles hot keys on the shuffle joins.
-    Streaming state (the copies seen so far, running counts) lives in RocksDB
-    on local disk rather than on the JVM heap, since it grows with the
-    number of distinct trips.
     """
     return (
         SparkSession.builder.master(master)
@@ -37,10 +34,6 @@ def build_session(master: str = "local[*]", app: str = "starmart", shuffle_parti
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

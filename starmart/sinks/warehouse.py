@@ -38,6 +38,12 @@ def publish_to_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame], w
     return entry.select("table_name", "row_count")
 
 
+def published(spark: SparkSession, warehouse: str, name: str) -> bool:
+    """Whether a table has been published in ``warehouse``."""
+    listed = _publications(spark, warehouse)
+    return listed is not None and not listed.where(F.col("table_name") == name).isEmpty()
+
+
 def read_published(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """The newest published version of a table."""
     listed = _publications(spark, warehouse)
