@@ -204,32 +204,53 @@ def trip_duration_stats(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return g.select("pickup_borough", "trips", "min_minutes", "max_minutes", (F.col("__sum") / F.col("trips")).alias("mean_minutes"))
 
 
+def _reached(count: Column, q: float) -> Column:
+    """Whether ``count`` is at least ``q`` of the group's ``__n``, in exact arithmetic."""
+    share = Fraction(q).limit_denominator(1_000_000)
+    return count * F.lit(share.denominator) >= F.col("__n") * F.lit(share.numerator)
+
+
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, qs: dict[str, float],
                     weight_col: str | None = None) -> DataFrame:
     """Exact lower quantiles per group: the smallest value ``v`` with at least ``q * n`` values ``<= v``.
 
-    Values are first counted per (group, value), then per range of values.
-    The running count over a group's ranges, a few hundred rows, finds those
-    that hold a quantile, and only their values are ordered, so no task
-    orders a whole group. ``weight_col`` gives each input row a multiplicity
-    (for input that is already counted). Each ``q`` is above 0 and at most 1.
-    The result has the group columns, ``n`` and one column per entry of ``qs``.
+    Values are first counted per (group, value), so a hot group is reduced
+    map-side to its distinct values; a running count over those, partitioned
+    by group, finds each quantile. Memory per task follows the number of
+    distinct values in a group, not its row count. ``weight_col`` gives each
+    input row a multiplicity (for input that is already counted). The result
+    has the group columns, ``n`` and one column per entry of ``qs``.
+    """
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    counted = df.groupBy(*group_cols, value_col).agg(F.sum(weight).alias("__c"))
+    w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    cum = counted.select(
+        *group_cols, value_col, F.sum("__c").over(w).alias("__cum"), F.sum("__c").over(Window.partitionBy(*group_cols)).alias("__n")
+    )
+    aggs = [F.first("__n").cast("long").alias("n")]
+    for name, q in qs.items():
+        aggs.append(F.min(F.when(_reached(F.col("__cum"), q), F.col(value_col))).alias(name))
+    return cum.groupBy(*group_cols).agg(*aggs)
+
+
+def exact_quantiles_by_range(df: DataFrame, group_cols: list[str], value_col: str, qs: dict[str, float],
+                             weight_col: str | None = None) -> DataFrame:
+    """The result of :func:`exact_quantiles` for values that hardly repeat, at the price of a join.
+
+    The running count over a group's ranges of values, a few hundred rows,
+    finds those that hold a quantile. Only their values are ordered, so no
+    task orders a whole group. Each ``q`` is above 0 and at most 1.
     """
     weight = F.col(weight_col) if weight_col else F.lit(1)
     value = F.col(value_col)
     counted = df.groupBy(*group_cols, value_col).agg(F.sum(weight).alias("__c"))
     # Grows with the value, by 64 for each factor of e.
     counted = counted.withColumn("__range", F.rint(F.signum(value) * F.log1p(F.abs(value)) * 64))
-
-    def reached(count: Column, q: float) -> Column:
-        share = Fraction(q).limit_denominator(1_000_000)
-        return count * F.lit(share.denominator) >= F.col("__n") * F.lit(share.numerator)
-
     group = Window.partitionBy(*group_cols)
     before = F.coalesce(F.sum("__in").over(group.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ranges = counted.groupBy(*group_cols, "__range").agg(F.sum("__c").alias("__in"))
     ranges = ranges.select("*", before.alias("__before"), F.sum("__in").over(group).alias("__n"))
-    holds = [~reached(F.col("__before"), q) & reached(F.col("__before") + F.col("__in"), q) for q in qs.values()]
+    holds = [~_reached(F.col("__before"), q) & _reached(F.col("__before") + F.col("__in"), q) for q in qs.values()]
     ranges = ranges.where(reduce(or_, holds)).drop("__in")
 
     keys = [*group_cols, "__range"]
@@ -237,7 +258,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, qs: di
     held = counted.join(ranges, [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in keys])
     inside = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
     held = held.withColumn("__cum", F.col("__before") + F.sum("__c").over(inside))
-    found = [F.min(F.when(reached(F.col("__cum"), q), value)).alias(name) for name, q in qs.items()]
+    found = [F.min(F.when(_reached(F.col("__cum"), q), value)).alias(name) for name, q in qs.items()]
     return held.groupBy(*group_cols).agg(F.first("__n").cast("long").alias("n"), *found)
 
 
@@ -426,7 +447,7 @@ def fare_per_mile_by_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
     t = survivors(trips).where(F.col(PICKUP).isNotNull() & (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
     t = t.select("PULocationID", F.hour(PICKUP).cast("int").alias("pickup_hour"), (F.col("fare_amount") / F.col("trip_distance")).alias("fare_per_mile"))
     counted = t.groupBy("PULocationID", "pickup_hour", "fare_per_mile").agg(F.count(F.lit(1)).alias("__w"))
-    q = exact_quantiles(with_borough(counted, zones), ["pickup_hour", "pickup_borough"], "fare_per_mile", {"median_fare_per_mile": 0.5}, "__w")
+    q = exact_quantiles_by_range(with_borough(counted, zones), ["pickup_hour", "pickup_borough"], "fare_per_mile", {"median_fare_per_mile": 0.5}, "__w")
     return q.select("pickup_hour", "pickup_borough", F.col("n").alias("trips"), "median_fare_per_mile")
 
 

@@ -68,10 +68,14 @@ def compact_months(spark: SparkSession, store: str, target_mb: int = 128) -> Dat
     are left alone.
     """
     target = target_mb * MB
+
+    def too_many(files: int, size: int) -> bool:
+        return files > (1 if size <= target else 2 * size // target)
+
     before = {r[MONTH]: r for r in month_files(spark, store).collect()}
     after = before
     # Merged files can be smaller than their parts together, and then fewer are enough.
-    while wide := {m: -(-r["bytes"] // target) for m, r in after.items() if r["files"] > max(1, 2 * r["bytes"] // target if r["bytes"] > target else 1)}:
+    while wide := {m: -(-r["bytes"] // target) for m, r in after.items() if too_many(r["files"], r["bytes"])}:
         parts = spark.createDataFrame(list(wide.items()), f"{MONTH} string, parts long")
         rows = read_months(spark, store, list(wide))
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")

@@ -118,3 +118,12 @@ def test_merging_files_keeps_every_record(spark, monkeypatch):
             monthly_store.compact_months(spark, store)
     assert stored() == before
     assert {r["files_after"] for r in monthly_store.compact_months(spark, store).collect()} == {1} and stored() == before
+
+
+def test_both_quantile_forms_agree(spark):
+    rng = np.random.default_rng(6)
+    values = [("a" if i % 3 else None, float(v)) for i, v in enumerate([*rng.normal(0, 50, 900), *[7.0] * 100, -0.5, 1e12])]
+    df = spark.createDataFrame(values, "g string, v double")
+    qs = {"low": 0.01, "half": 0.5, "high": 0.9, "all": 1.0}
+    forms = [sorted(map(str, form(df, ["g"], "v", qs).collect())) for form in (reports.exact_quantiles, reports.exact_quantiles_by_range)]
+    assert forms[0] == forms[1] and len(forms[0]) == 2
