@@ -5,7 +5,8 @@ they are summed by membership pattern. A small flow network then routes each
 pattern's words to the quotas of its sources: the first copy of a word costs
 nothing, every further one costs more than the one before, so nothing repeats
 while anything unused can fill a quota. At last documents are selected in an
-order drawn from a seed until each pattern has given its share.
+order drawn from a seed until each pattern has given its share. Documents too
+large for what is missing are passed over, so a long one doesn't end the search.
 
 Only sums by pattern reach the driver. The network grows with the number of
 patterns, not of documents.
@@ -14,6 +15,7 @@ patterns, not of documents.
 from __future__ import annotations
 
 import heapq
+import json
 from collections import defaultdict
 from itertools import count
 
@@ -24,8 +26,8 @@ from starmart.session import checkpoint_root
 
 #: Steps of the seeded order in which the last document of a pattern is searched.
 STEPS = 1 << 12
-#: Documents chosen by size at the end to come closer to each pattern's share.
-FITTED = 2
+#: The last place in the seeded order.
+END = (1 << 63) - 1
 
 
 def quotas(sizes: dict, weights: dict, total: float, repeats: int) -> dict:
@@ -121,11 +123,14 @@ def mix(docs: DataFrame, weights: list[float], repeats: int = 3, total: int | No
     checkpoint_root(docs.sparkSession)
     member = F.array_sort(F.array_distinct(F.col(sources)))
     member = F.when(F.size(F.coalesce(sources, F.array().cast("array<string>"))) > 0, member).otherwise(F.array(F.lit(None).cast("string")))
-    words = word_count(F.col(text))
-    order = F.xxhash64(F.lit(seed), F.col(doc_id), words)
-    sized = docs.select(F.col(doc_id).alias("doc_id"), member.alias("sources"), words.alias("size"), order.alias("order")).checkpoint()
-
-    supply = {tuple(r["sources"]): r["size"] for r in sized.groupBy("sources").agg(F.sum("size").alias("size")).collect()}
+    sized = docs.select(F.col(doc_id).alias("doc_id"), F.to_json(member, {"ignoreNullFields": "false"}).alias("key"), word_count(F.col(text)).alias("size"))
+    # Repeated rows are one unit, as they are taken alike.
+    sized = sized.groupBy("doc_id", "key", "size").agg(F.count("*").cast("int").alias("rows"))
+    order = F.xxhash64(F.lit(seed), "doc_id", "size")
+    sized = sized.select("*", order.alias("order"), (F.col("size") * F.col("rows")).alias("words")).checkpoint()
+
+    keys = {tuple(json.loads(r["key"])): r for r in sized.groupBy("key").agg(F.sum("words").alias("words")).collect()}
+    supply = {p: r["words"] for p, r in keys.items()}
     names = sorted({s for p in supply for s in p}, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
     sizes = {s: sum(n for p, n in supply.items() if s in p) for s in names}
@@ -133,48 +138,75 @@ def mix(docs: DataFrame, weights: list[float], repeats: int = 3, total: int | No
     flow = route(supply, {s: round(t) for s, t in target.items()}, repeats)
 
     # Every document of a pattern is taken `copies` times, some once more until `more` words are reached.
-    plan = []
-    for p, n in supply.items():
-        share = sum(flow[p, s] for s in p)
-        copies, more = divmod(share, n) if n else (0, 0)
-        plan.append((list(p), copies, more, [target[s] for s in p], [sizes[s] for s in p]))
+    shares = {p: divmod(sum(flow[p, s] for s in p), n) if n else (0, 0) for p, n in supply.items()}
+    again = _select(sized, {keys[p]["key"]: more for p, (_, more) in shares.items()})
+    plan = [(keys[p]["key"], list(p), copies, [target[s] for s in p], [sizes[s] for s in p], again[keys[p]["key"]]) for p, (copies, _) in shares.items()]
     plan = docs.sparkSession.createDataFrame(
-        plan, "of array<string>, copies long, more long, target array<double>, source_size array<long>"
+        plan, f"key string, sources array<string>, copies long, target array<double>, source_size array<long>, spans {SPANS}"
     )
-    plan = plan.hint("broadcast")  # one row per pattern
-    joined = sized.join(plan, F.to_json("sources", {"ignoreNullFields": "false"}) == F.to_json("of", {"ignoreNullFields": "false"})).drop("of")
-
-    step = F.expr(f"shiftright(order, {64 - STEPS.bit_length() + 1}) + {STEPS // 2}")
-    joined = joined.withColumn("step", step)
-    key = F.to_json("sources", {"ignoreNullFields": "false"})
-    steps = joined.groupBy(key.alias("key"), "step").agg(F.sum("size").alias("words"), F.first("more").alias("goal"))
-    before = Window.partitionBy("key").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    steps = steps.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-    # The step in which the goal is reached, and the words taken before it.
-    steps = steps.where("before < goal AND before + words >= goal").select("key", F.col("step").alias("last"), "before")
-    joined = joined.withColumn("key", key).join(steps.hint("broadcast"), "key", "left")
-
-    inside = Window.partitionBy("key").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    edge = joined.where("step = last").withColumn("again", F.col("before") + F.sum("size").over(inside) <= F.col("more"))
-    rest = joined.where("last IS NULL OR step <> last").withColumn("again", F.coalesce(F.col("step") < F.col("last"), F.lit(False)))
-    chosen = rest.unionByName(edge).select("doc_id", "sources", "size", "source_size", "target", "copies", "more", "order", "key", "again")
-    for _ in range(FITTED):
-        chosen = _with_best_fit(chosen)
-    chosen = chosen.withColumn("copies", F.col("copies") + F.col("again").cast("long"))
+    chosen = sized.join(plan.hint("broadcast"), "key")  # one row per pattern
+    chosen = chosen.withColumn("copies", F.col("copies") + F.expr(SELECTED).cast("long")).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     taken = F.col("size") * F.col("copies")
     return chosen.select("doc_id", "sources", "size", "source_size", "target", "copies", taken.alias("taken"))
 
 
-def _with_best_fit(chosen: DataFrame) -> DataFrame:
-    """Takes one more document for each pattern, the one whose size fits best what is still missing, if that helps."""
-    missing = F.first("more") - F.sum(F.when(F.col("again"), F.col("size")).otherwise(0))
-    missing = chosen.groupBy("key").agg(missing.alias("missing")).where("missing > 0").hint("broadcast")
-    left = chosen.where("NOT again").join(missing, "key").where("size > 0 AND size < 2 * missing")
-    best = left.groupBy("key").agg(F.min(F.struct(F.abs(F.col("size") - F.col("missing")), "order", "doc_id")).alias("fit"))
-    best = best.select("key", F.col("fit.order").alias("fit_order"), F.col("fit.doc_id").alias("fit_id")).hint("broadcast")
-    fits = (F.col("order") == F.col("fit_order")) & F.col("doc_id").eqNullSafe(F.col("fit_id"))
-    again = F.col("again") | F.coalesce(fits, F.lit(False))
-    return chosen.join(best, "key", "left").withColumn("again", again).select(chosen.columns)
+#: Documents of at most so many words in a part of the seeded order.
+SPANS = "array<struct<most: long, first: long, last: long>>"
+SELECTED = "exists(spans, s -> words <= s.most AND order BETWEEN s.first AND s.last)"
+
+
+def _select(sized: DataFrame, goals: dict[str, int]) -> dict[str, list[tuple[int, int, int]]]:
+    """The spans of each pattern whose documents together come close to its goal, so that no other document brings it closer.
+
+    The first pass takes documents in the seeded order until one is larger
+    than what is missing. Each further pass does so among the unused documents of at
+    most half of what is missing. The one that ends a pass is larger than what is then
+    missing, so that halves at least, and the passes are few. When no such document is left,
+    at most one still fits and one more may exceed the goal by less than was missing.
+    """
+    missing, spans = dict(goals), {key: [] for key in goals}
+
+    def unused(most: dict[str, int]) -> DataFrame:
+        rows = [(key, missing[key], n, spans[key]) for key, n in most.items()]
+        state = sized.sparkSession.createDataFrame(rows, f"key string, missing long, most long, spans {SPANS}")
+        left = sized.select("key", "order", "words").join(state.hint("broadcast"), "key")
+        return left.where(f"words > 0 AND words <= most AND NOT {SELECTED}").drop("spans")
+
+    most = {key: n for key, n in missing.items() if n > 0}
+    while most:
+        ended = _ends(unused(most))
+        for key, (last, words) in ended.items():
+            spans[key].append((most[key], -END - 1, last))
+            missing[key] -= words
+        most = {key: missing[key] // 2 for key, (last, words) in ended.items() if last < END and words and missing[key] > 1}
+    for _ in range(2):
+        near = {key: 2 * n - 1 for key, n in missing.items() if n > 0}
+        if near:
+            fit = F.min(F.struct(F.abs(F.col("words") - F.col("missing")), "order", "words")).alias("fit")
+            for r in unused(near).groupBy("key").agg(fit).collect():
+                spans[r["key"]].append((r["fit"]["words"], r["fit"]["order"], r["fit"]["order"]))
+                missing[r["key"]] -= r["fit"]["words"]
+    return spans
+
+
+def _ends(left: DataFrame) -> dict[str, tuple[int, int]]:
+    """For each key, the last place in the order up to which all words of ``left`` fit into ``missing``, and these words."""
+    left = left.withColumn("step", F.expr(f"shiftright(order, {64 - STEPS.bit_length() + 1})"))
+    steps = left.groupBy("key", "step").agg(F.sum("words").alias("words"), F.first("missing").alias("missing"))
+    upto = F.sum("words").over(Window.partitionBy("key").orderBy("step"))
+    full = F.when(F.col("upto") > F.col("missing"), F.struct("step", (F.col("upto") - F.col("words")).alias("before")))
+    steps = steps.withColumn("upto", upto).groupBy("key").agg(F.sum("words").alias("words"), F.min(full).alias("full")).collect()
+    out = {r["key"]: (END, r["words"]) for r in steps if r["full"] is None}
+    edges = [(r["key"], *r["full"]) for r in steps if r["full"] is not None]
+    if edges:
+        # Only the step in which the words exceed what is missing is put in order.
+        edge = left.join(left.sparkSession.createDataFrame(edges, "key string, step long, before long").hint("broadcast"), ["key", "step"])
+        edge = edge.withColumn("upto", F.col("before") + F.sum("words").over(Window.partitionBy("key").orderBy("order")))
+        over = F.col("upto") > F.col("missing")
+        ends = edge.groupBy("key").agg(F.min(F.when(over, F.col("order"))).alias("end"), F.max(F.when(~over, F.col("upto"))).alias("words"),
+                                       F.first("before").alias("before"))
+        out |= {r["key"]: (r["end"] - 1, r["before"] if r["words"] is None else r["words"]) for r in ends.collect()}
+    return out
 
 
 def repeat_documents(docs: DataFrame, mixed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

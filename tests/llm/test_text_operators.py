@@ -203,6 +203,27 @@ def test_mix_meets_its_targets(docs):
     assert mix(empty(given), [1]).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_mix_passes_over_documents_that_are_too_large(spark, seed):
+    # Each source has texts of a quarter and an eighth of its words, and many small ones that can fill any gap.
+    sizes = [1000, 500, 500, *[5] * 398, *[1] * 10]
+    rows = [(1000 * s + i, "word " * n, [f"s{s}"]) for s in range(8) for i, n in enumerate(sizes)]
+    mixed = mix(spark.createDataFrame(rows, "doc_id long, text string, sources array<string>"), [1], total=8 * 1500, seed=seed).collect()
+    taken = defaultdict(int)
+    for r in mixed:
+        taken[r["sources"][0]] += r["taken"]
+    assert all(abs(n - 1500) <= 2 for n in taken.values()) and len(taken) == 8
+
+
+def test_mix_takes_repeated_rows_alike(spark):
+    rows = [(i // 3, "word " * 7, ["s"]) for i in range(90)]
+    mixed = mix(spark.createDataFrame(rows, "doc_id long, text string, sources array<string>"), [1], total=300).collect()
+    copies = defaultdict(list)
+    for r in mixed:
+        copies[r["doc_id"]].append(r["copies"])
+    assert all(len(c) == 3 and len(set(c)) == 1 for c in copies.values()) and sum(r["taken"] for r in mixed) == 294
+
+
 def test_quotas_and_flow():
     assert quotas({"a": 10, "b": 100, "c": 100}, {"a": 5, "b": 2, "c": 1}, 210, 3) == {"a": 30, "b": 120, "c": 60}
     # The shared documents go to the source that would otherwise have to repeat its own.
