@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from starmart.llm.ranges import range_of, range_starts
 
 SECTION = 8
-PHRASE = "\\S+(?:\\s+\\S+){0,3}"
+#: Up to four words. Longer runs without white space are cut, so that no phrase has more than 152 characters.
+PHRASE = "\\S{1,32}(?:\\s{1,8}\\S{1,32}){0,3}"
+#: The lowest bits of a phrase's hash hold its length.
+LENGTH = 255
 
 
 def merkle_tree(text: Column) -> Column:
@@ -45,17 +48,43 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
 
 
 def phrases(text: Column) -> Column:
-    """Hashes of a text's distinct phrases: runs of four words, from each paragraph's start on."""
+    """Hashes of a text's phrases: runs of four words, from each paragraph's start on.
+
+    Each repeat of a phrase has a hash of its own, the same in every text, so
+    two texts share a phrase as often as both have it.
+    """
     lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
     found = F.flatten(F.transform(lines, lambda p: F.regexp_extract_all(p, F.lit(PHRASE), F.lit(0))))
-    return F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))
+    hashes = F.sort_array(F.transform(found, lambda p: _sized(F.xxhash64(p), F.length(p))))
+    return F.transform(F.array(hashes), _numbered)[0]
+
+
+def _sized(hashed: Column, length: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(~LENGTH)).bitwiseOR(length.cast("long"))
+
+
+def _numbered(hashes: Column) -> Column:
+    """Sorted hashes, each repeat with the hash of its number among its equals."""
+    places = F.sequence(F.lit(0), F.size(hashes))
+    starts = F.filter(places, lambda i: ~F.get(hashes, i).eqNullSafe(F.get(hashes, i - 1)))
+
+    def repeats(starts: Column) -> Column:
+        return F.flatten(F.transform(F.slice(starts, F.lit(1), F.greatest(F.size(starts) - 1, F.lit(0))), lambda start, k: F.transform(
+            F.sequence(F.lit(0), F.get(starts, k + 1) - start - 1),
+            lambda n: _sized(F.xxhash64(F.get(hashes, start), n), F.get(hashes, start).bitwiseAND(F.lit(LENGTH))))))
+
+    return F.transform(F.array(starts), repeats)[0]
+
+
+def _characters(phrases: Column) -> Column:
+    return F.aggregate(phrases, F.lit(0).cast("long"), lambda n, p: n + p.bitwiseAND(F.lit(LENGTH)))
 
 
 def likeness(root_a: Column, phrases_a: Column, root_b: Column, phrases_b: Column) -> Column:
-    """Share of the phrases that two texts have in common, of the text with more of them: 1 for equal roots, else below 1."""
-    most = F.greatest(F.size(phrases_a), F.size(phrases_b), F.lit(1))
-    shared = F.size(F.array_intersect(phrases_a, phrases_b)) / most
-    return F.when(root_a == root_b, 1.0).otherwise(F.least(shared, F.lit(1.0) - F.lit(1.0) / (most + 1)))
+    """Share of the characters in phrases that two texts have in common, of the text with more: 1 for equal roots, else below 1."""
+    most = F.greatest(_characters(phrases_a), _characters(phrases_b), F.lit(1))
+    shared = _characters(F.array_intersect(phrases_a, phrases_b))
+    return F.when(root_a == root_b, 1.0).otherwise(F.transform(F.array(most), lambda m: F.least(shared / m, 1 - 1 / (m + 1)))[0])
 
 
 def with_next(docs: DataFrame, columns: list[str], doc_id: str = "doc_id", order: str = "text") -> DataFrame:

@@ -185,6 +185,18 @@ def test_next_row_and_merkle_tree(docs, plain):
     assert with_next(empty(docs), ["text"]).count() == 0
 
 
+@pytest.mark.parametrize("text", [
+    "the river walks slowly. " * 400, "日本語" * 3000, "\n".join(["green, bridge"] * 500), "x" * 32 * 90 + " a b c d" * 120,
+])
+def test_likeness_weighs_every_part_by_its_size(spark, text):
+    kept = text[: len(text) * 3 // 4]
+    rows = spark.createDataFrame([(text, kept + "".join(f" {i}?" for i in range(len(text)))[: len(text) - len(kept)])], "a string, b string")
+    a, b = F.col("a"), F.col("b")
+    near = rows.select(likeness(F.md5("a"), phrases(a), F.md5("b"), phrases(b)), likeness(F.md5("a"), phrases(a), F.lit(""), phrases(F.lit("other"))))
+    edited, unrelated = near.first()
+    assert edited == pytest.approx(0.75, abs=0.05) and unrelated == 0
+
+
 def test_mix_meets_its_targets(docs):
     given = docs.withColumn("sources", F.array("source"))
     mixed = mix(given, [5, 2, 1]).collect()
