@@ -10,6 +10,7 @@ from starmart.llm.encoding import vocabulary
 from starmart.llm.merkle import likeness, merkle_tree, phrases, with_next
 from starmart.llm.mixing import mix
 from starmart.llm.near_duplicates import near_duplicate_groups
+from starmart.llm.odd_sketches import similar_groups
 from starmart.llm.packing import pack
 from starmart.llm.quality import ByteNetwork, score_quality, train_network
 from starmart.llm.sharding import shard
@@ -152,3 +153,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct word runs of every document and the smallest document among those with nearly the same runs."""
+    groups = similar_groups(_table(spark, folder, "documents"))
+    return groups.select("doc_id", F.col("n_runs").alias("n_shingles"), "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
