@@ -79,9 +79,9 @@ def samples(runs: np.ndarray) -> np.ndarray:
     return least
 
 
-def odd_sketch(least: np.ndarray) -> np.ndarray:
-    """Parity of the number of samples hashed to each of the bits, as signed longs."""
-    places = mixed(least + SAMPLERS) % np.uint64(BITS)
+def odd_sketch(values: np.ndarray) -> np.ndarray:
+    """Parity of the number of values hashed to each of the bits, as signed longs."""
+    places = mixed(values) % np.uint64(BITS)
     parity = np.bincount(places.astype(np.int64), minlength=BITS) & 1
     return np.packbits(parity.astype(np.uint8), bitorder="little").view(np.int64)
 
@@ -95,7 +95,10 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """For every row (doc_id, text): n, the size of its set; whole, a digest of the set; sketch and keys, null without words."""
+    """For every row (doc_id, text): n, the size of its set; whole, a digest of the set; and without nulls if there are words:
+
+    sketch, the odd sketch of its samples; parity, that of the whole set; and keys, one for each band.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,13 +106,13 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             for text in batch.column(1):
                 runs = word_runs(text.as_py(), words)
                 least = samples(runs)
-                found = (odd_sketch(least), band_keys(least)) if len(runs) else (None, None)
+                found = (odd_sketch(least + SAMPLERS), odd_sketch(runs), band_keys(least)) if len(runs) else (None, None, None)
                 rows.append((len(runs), xxhash.xxh3_128_digest(runs.tobytes()), *found))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 3))]
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n", "whole", "sketch", "keys"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n", "whole", "sketch", "parity", "keys"])
 
-    return docs.mapInArrow(run, "doc_id long, n long, whole binary, sketch array<long>, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, n long, whole binary, sketch array<long>, parity array<long>, keys array<long>")
 
 
 def run_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -133,14 +136,20 @@ def similar(common: Column, one: Column, other: Column) -> Column:
     return 100 * common >= SIMILAR * (one + other - common)
 
 
+def may_be_similar(end: str, other: str) -> Column:
+    """False if sizes or whole sets' parities rule it out: every bit that differs stands for a run that only one set has."""
+    n, m = F.col(f"n_{end}"), F.col(f"n_{other}")
+    apart = differing_bits(F.col(f"parity_{end}"), F.col(f"parity_{other}"))
+    return similar(F.least(n, m), n, m) & similar((n + m - apart) / 2, n, m)
+
+
 def confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """The pairs (a, b) whose sketches are close and whose full sets are similar."""
-    sketches = signed.select(F.col("doc_id").alias("id"), "n", "sketch")
     pairs = pairs.distinct()
     for end in ("a", "b"):
-        pairs = pairs.join(sketches.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}")), end)
-    least, most = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    pairs = pairs.where(similar(least, least, most) & (differing_bits(F.col("sketch_a"), F.col("sketch_b")) <= MOST_BITS))
+        known = signed.select(F.col("doc_id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n", "sketch", "parity")])
+        pairs = pairs.join(known, end)
+    pairs = pairs.where(may_be_similar("a", "b") & (differing_bits(F.col("sketch_a"), F.col("sketch_b")) <= MOST_BITS))
     pairs = pairs.select("a", "b").checkpoint()
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -151,17 +160,16 @@ def confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int)
     return pairs.where(similar(common, F.size("runs_a"), F.size("runs_b"))).select("a", "b")
 
 
-def linkable(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """``members`` (key, id) of crowded bands with own, the number of runs that no other member has, and n, that of all.
+def linkable(members: DataFrame, signed: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``members`` (key, id) of crowded bands with n and parity, own, the number of runs that no other member has, and keys, all their bands.
 
     Members with too many runs of their own to be similar to any other document are left out.
     """
-    ids = members.select(F.col("id").alias("doc_id")).distinct()
-    runs = run_sets(docs.join(ids, "doc_id", "left_semi"), words).select("doc_id", F.explode("runs").alias("run"))
+    ids = members.groupBy("id").agg(F.collect_set("key").alias("keys")).checkpoint()
+    runs = run_sets(docs.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), words).select("doc_id", F.explode("runs").alias("run"))
     alone = runs.groupBy("run").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("in")).where("in = 1")
     own = alone.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    sizes = runs.groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
-    known = sizes.join(own, "id", "left").select("id", F.coalesce("own", F.lit(0)).alias("own"), "n")
+    known = ids.join(signed.select(F.col("doc_id").alias("id"), "n", "parity"), "id").join(own, "id", "left").fillna(0, "own")
     return members.join(known.where(similar(F.col("n") - F.col("own"), F.col("n"), F.col("n") - F.col("own"))), "id")
 
 
@@ -191,7 +199,7 @@ def similar_groups(docs: DataFrame, words: int = 3, doc_id: str = "doc_id", text
     few = banded.where(F.col("members") <= crowd).select("key", "id")
     pairs = few.select("key", F.col("id").alias("a")).join(few.select("key", F.col("id").alias("b")), "key").where("a < b").select("a", "b")
 
-    crowded = linkable(banded.where(F.col("members") > crowd).select("key", "id"), docs, words)
+    crowded = linkable(banded.where(F.col("members") > crowd).select("key", "id"), distinct, docs, words)
     crowded = crowded.withColumn("group", F.col("id")).checkpoint()
     links = confirmed(pairs.union(_with_leaders(crowded, 1)), distinct, docs, words).checkpoint()
     groups = connected_components(links, "a", "b").checkpoint()
@@ -226,21 +234,22 @@ def _pairs_across(members: DataFrame) -> int:
 def _could_link() -> Column:
     """True if two members can be similar although neither shares its own runs."""
     common = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
-    return similar(common, F.col("n_a"), F.col("n_b")) & (F.col("group_a") != F.col("group_b"))
+    return (F.col("group_a") != F.col("group_b")) & similar(common, F.col("n_a"), F.col("n_b")) & may_be_similar("a", "b")
 
 
-def _end(members: DataFrame, end: str) -> DataFrame:
-    return members.select("key", *[F.col(c).alias(f"{c}_{end}") for c in ("id", "own", "n", "group")])
+def _end(members: DataFrame, end: str, *more: str) -> DataFrame:
+    return members.select("key", *[F.col(c).alias(f"{c}_{end}") for c in ("id", "own", "n", "group", "parity", *more)])
 
 
 def _across(members: DataFrame) -> DataFrame:
-    pairs = _end(members, "a").join(_end(members, "b"), "key").where(_could_link() & (F.col("id_a") < F.col("id_b")))
+    once = F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))
+    pairs = _end(members, "a", "keys").join(_end(members, "b", "keys"), "key").where((F.col("id_a") < F.col("id_b")) & _could_link() & once)
     return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
 def _with_leaders(members: DataFrame, leaders: int) -> DataFrame:
     """Pairs of every member with up to ``leaders`` members of its band, those with the fewest runs of their own."""
     part = F.pmod(F.xxhash64("id"), F.lit(leaders))
-    first = members.groupBy("key", part.alias("part")).agg(F.min(F.struct("own", "id", "n", "group")).alias("first")).select("key", "first.*")
+    first = members.groupBy("key", part.alias("part")).agg(F.min(F.struct("own", "id", "n", "group", "parity")).alias("first")).select("key", "first.*")
     pairs = _end(first, "a").join(_end(members, "b"), "key").where(_could_link())
     return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
