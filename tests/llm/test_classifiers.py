@@ -41,6 +41,30 @@ def test_toxicity_on_held_out_texts(spark):
     assert score_toxicity(docs, alone).where("score >= 0.5").count() == 0
 
 
+def test_toxicity_of_texts_without_spaces(spark):
+    rng = random.Random(3)
+    letters = [chr(0x4E00 + i) for i in range(300)]
+
+    def unspaced(bad: bool) -> str:
+        parts = ["".join(rng.choices(letters, k=40)) for _ in range(4)]
+        return ("\u7532\u4e59\u4e19\u4e01\u620a" if bad else "").join(parts)  # five letters that stand for an insult
+
+    docs = spark.createDataFrame([(i, unspaced(i % 4 == 0), int(i % 4 == 0)) for i in range(400)], "doc_id long, text string, toxic int")
+    scored = score_toxicity(docs.where("doc_id >= 300"), train_toxicity(docs.where("doc_id < 300"))).collect()
+    assert np.mean([(r["score"] >= 0.5) == r["toxic"] for r in scored]) >= 0.95
+
+
+def test_toxicity_learns_a_language_with_few_examples(spark):
+    rng = random.Random(4)
+    rows = [(text(rng, bad), int(bad)) for bad in [True] * 600 + [False] * 900]
+    spanish = "el río y la piedra verde anda bajo un puente con luz vieja torre agua ventana mañana despacio muy lejos de aquí".split()
+    # Ten of 610 toxic examples; the last word stands for an insult.
+    rows += [(" ".join(w + " zopenquillo" * (bad and i % 8 == 0) for i, w in enumerate(rng.choices(spanish, k=40))), int(bad)) for bad in [0, 1] * 10]
+    model = train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    new = spark.createDataFrame([("la piedra zopenquillo y el zopenquillo verde",), ("la piedra verde y el río",)], "text string")
+    assert [r["score"] >= 0.5 for r in score_toxicity(new, model).collect()] == [True, False]
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(junk(rng), 0) if i % 2 else (text(rng), 1) for i in range(500)]
