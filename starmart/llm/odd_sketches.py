@@ -37,7 +37,7 @@ MOST_BITS = 108
 #: Documents of one band of which all pairs are compared.
 CROWD = 12
 #: Pairs for each member of a crowded band that are few enough to compare them all; doubled with every round of leaders.
-PATIENCE = 16
+PATIENCE = 64
 #: Word hashes turned into samples at once, which keeps the products in a processor's cache.
 BLOCK = 1 << 10
 _seeds = np.random.default_rng(85).integers(0, 1 << 63, BANDS * ROWS + 3, np.uint64) * 2 + 1
@@ -161,16 +161,16 @@ def confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, words: int)
 
 
 def linkable(members: DataFrame, signed: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """``members`` (key, id) of crowded bands with n and parity, own, the number of runs that no other member has, and keys, all their bands.
+    """One row for each id of ``members`` (key, id): keys, its crowded bands; n and parity; and own, the number of runs that no other has.
 
-    Members with too many runs of their own to be similar to any other document are left out.
+    Documents with too many runs of their own to be similar to any other are left out.
     """
     ids = members.groupBy("id").agg(F.collect_set("key").alias("keys")).checkpoint()
     runs = run_sets(docs.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), words).select("doc_id", F.explode("runs").alias("run"))
     alone = runs.groupBy("run").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("in")).where("in = 1")
     own = alone.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
     known = ids.join(signed.select(F.col("doc_id").alias("id"), "n", "parity"), "id").join(own, "id", "left").fillna(0, "own")
-    return members.join(known.where(similar(F.col("n") - F.col("own"), F.col("n"), F.col("n") - F.col("own"))), "id")
+    return known.where(similar(F.col("n") - F.col("own"), F.col("n"), F.col("n") - F.col("own")))
 
 
 def similar_groups(docs: DataFrame, words: int = 3, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
@@ -206,7 +206,7 @@ def similar_groups(docs: DataFrame, words: int = 3, doc_id: str = "doc_id", text
     leaders, finished = 1, False
     while not finished and (crowded := _still_open(crowded, groups)) is not None:
         leaders *= 2
-        finished = _pairs_across(crowded) <= PATIENCE * leaders * crowded.count()
+        finished = _pairs_across(crowded) <= PATIENCE * leaders * _in_bands(crowded).count()
         pairs = _across(crowded) if finished else _with_leaders(crowded, leaders)
         links = links.union(confirmed(pairs, distinct, docs, words)).checkpoint()
         groups = connected_components(links, "a", "b").checkpoint()
@@ -215,41 +215,44 @@ def similar_groups(docs: DataFrame, words: int = 3, doc_id: str = "doc_id", text
     return out.select("doc_id", F.col("n").alias("n_runs"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _still_open(members: DataFrame, groups: DataFrame) -> DataFrame | None:
-    """The members of crowded bands that the groups found so far don't connect completely, or None."""
-    members = members.drop("group").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    members = members.withColumn("group", F.coalesce("component", "id")).drop("component")
-    open_ = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-    members = members.join(open_.select("key"), "key", "left_semi").checkpoint()
-    return None if members.isEmpty() else members
+def _in_bands(crowded: DataFrame, *columns: str) -> DataFrame:
+    """One row for each band of each document: key, id, group and ``columns``."""
+    return crowded.select(F.explode("keys").alias("key"), "id", "group", *columns)
 
 
-def _pairs_across(members: DataFrame) -> int:
+def _still_open(crowded: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """The documents with those crowded bands that the groups found so far don't connect completely, or None."""
+    crowded = crowded.drop("group").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    crowded = crowded.withColumn("group", F.coalesce("component", "id")).drop("component").checkpoint()
+    spread = _in_bands(crowded).groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    still = _in_bands(crowded).join(spread.select("key"), "key", "left_semi").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    crowded = crowded.drop("keys").join(still, "id").checkpoint()
+    return None if crowded.isEmpty() else crowded
+
+
+def _pairs_across(crowded: DataFrame) -> int:
     """Number of pairs within a band whose ends are in different groups."""
-    sizes = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("size"))
+    sizes = _in_bands(crowded).groupBy("key", "group").agg(F.count(F.lit(1)).alias("size"))
     totals = sizes.groupBy("key").agg((F.sum("size") * F.sum("size") - F.sum(F.col("size") * F.col("size"))).alias("pairs"))
     return totals.agg(F.sum("pairs")).first()[0] // 2
 
 
-def _could_link() -> Column:
-    """True if two members can be similar although neither shares its own runs."""
+def _across(crowded: DataFrame) -> DataFrame:
+    """All pairs of different groups that share a band and could be similar although neither shares its own runs."""
+    columns = ["id", "group", "own", "n", "parity", "keys"]
+    ends = [_in_bands(crowded, *columns[2:]).select("key", *[F.col(c).alias(f"{c}_{end}") for c in columns]) for end in "ab"]
     common = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
-    return (F.col("group_a") != F.col("group_b")) & similar(common, F.col("n_a"), F.col("n_b")) & may_be_similar("a", "b")
-
-
-def _end(members: DataFrame, end: str, *more: str) -> DataFrame:
-    return members.select("key", *[F.col(c).alias(f"{c}_{end}") for c in ("id", "own", "n", "group", "parity", *more)])
-
-
-def _across(members: DataFrame) -> DataFrame:
+    apart = (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b"))
+    # A pair that meets in several bands is compared in one of them.
     once = F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))
-    pairs = _end(members, "a", "keys").join(_end(members, "b", "keys"), "key").where((F.col("id_a") < F.col("id_b")) & _could_link() & once)
+    pairs = ends[0].join(ends[1], "key").where(apart & similar(common, F.col("n_a"), F.col("n_b")) & may_be_similar("a", "b") & once)
     return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
-def _with_leaders(members: DataFrame, leaders: int) -> DataFrame:
-    """Pairs of every member with up to ``leaders`` members of its band, those with the fewest runs of their own."""
-    part = F.pmod(F.xxhash64("id"), F.lit(leaders))
-    first = members.groupBy("key", part.alias("part")).agg(F.min(F.struct("own", "id", "n", "group", "parity")).alias("first")).select("key", "first.*")
-    pairs = _end(first, "a").join(_end(members, "b"), "key").where(_could_link())
-    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+def _with_leaders(crowded: DataFrame, leaders: int) -> DataFrame:
+    """Pairs of every document with up to ``leaders`` others of each of its bands, those with the fewest runs of their own."""
+    members = _in_bands(crowded, "own")
+    part = F.pmod(F.xxhash64("id"), F.lit(leaders)).alias("part")
+    first = members.groupBy("key", part).agg(F.min(F.struct("own", "id", "group")).alias("first")).select("key", "first")
+    pairs = members.join(first, "key").where(F.col("group") != F.col("first.group"))
+    return pairs.select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b")).distinct()
