@@ -54,11 +54,13 @@ class SequenceWriter:
     def add(self, ids: np.ndarray) -> None:
         self.waiting.append(ids.astype(self.type.to_pandas_dtype()))
         self.n_waiting += len(ids)
-        if self.n_waiting >= BATCH * self.length:
+        size = BATCH * self.length
+        if self.n_waiting >= size:
+            # Every batch but the last is full, so that a sequence's place follows from its number.
             values = np.concatenate(self.waiting)
-            full = len(values) // self.length * self.length
-            for at in range(0, full, BATCH * self.length):
-                self._write(values[at : min(full, at + BATCH * self.length)], 0)
+            full = len(values) // size * size
+            for at in range(0, full, size):
+                self._write(values[at : at + size], 0)
             self.waiting, self.n_waiting = [values[full:]], len(values) - full
 
     def _write(self, values: np.ndarray, padding: int) -> None:

@@ -3,9 +3,10 @@
 Vectors are held column by column. For each query, the dimensions are taken in
 blocks, those where the query is largest first. After each block, a
 candidate's score so far plus the most that the remaining dimensions can add
-(the product of both remainders' lengths) bounds its final score. Candidates
-whose bound lies below the k-th best score already certain are dropped, and
-the columns are compacted to the rest.
+(the product of both remainders' lengths) bounds its final score. The k
+candidates in the lead are scored in full, and those whose bound lies below the
+worst of these scores are dropped. What remains of a vector's length is its
+total less the squares already seen, so a bound costs no multiplication per dimension.
 
 Queries and candidates are dealt into blocks of bounded size, and each task
 compares one block of queries with one of candidates.
@@ -24,21 +25,26 @@ CANDIDATES, QUERIES = 1 << 12, 1 << 10
 STEP = 16
 
 
-def search(columns: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best vectors, ties to the smaller id. ``columns`` has a row for each dimension."""
+def search(columns: np.ndarray, squares: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the k best vectors, ties to the smaller id.
+
+    ``columns`` has a row for each dimension, and ``squares`` holds its values squared.
+    """
     order = np.argsort(-np.abs(query), kind="stable")
     alive = np.flatnonzero(ids != own)
-    scores = np.zeros(len(alive), np.int64)
+    scores, mass = np.zeros(len(alive), np.int64), squares.sum(axis=0)[alive]
     for at in range(0, len(order), STEP):
         now, later = order[at : at + STEP], order[at + STEP :]
-        scores += query[now] @ columns[np.ix_(now, alive)]
+        block = np.ix_(now, alive)
+        scores += query[now] @ columns[block]
         if len(later) and len(alive) > k:
-            mass = np.square(columns[np.ix_(later, alive)].astype(float)).sum(axis=0)
+            mass -= squares[block].sum(axis=0)
+            leading = alive[np.argpartition(scores, len(alive) - k)[len(alive) - k :]]
+            certain = (query @ columns[:, leading]).min()
             # A little more than the exact bound makes up for rounding.
             most = np.sqrt(mass * np.square(query[later].astype(float)).sum()) * (1 + 1e-9) + 1
-            certain = np.partition(scores - most, len(alive) - k)[len(alive) - k]
             stay = scores + most >= certain
-            alive, scores = alive[stay], scores[stay]
+            alive, scores, mass = alive[stay], scores[stay], mass[stay]
     best = np.lexsort((ids[alive], -scores))[:k]
     return ids[alive[best]], scores[best]
 
@@ -55,7 +61,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
 
     Queries are the rows where ``is_query`` holds, candidates all rows but
     those with the query's own id. Components become whole numbers (see
-    :func:`quantized`), which have to leave the inner product within a long; other
+    :func:`quantized`), which have to leave inner products and squared lengths within a long; other
     rows, and those without an id, take no part. Ties go to the smaller id. Only
     vectors of the same length are compared. Repeated rows are candidates of
     their own, and a repeated query is answered once. A query without candidates has no rows.
@@ -78,8 +84,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
         if asked.num_rows and given.num_rows:
             ids, rows = _matrix(given)
             columns = np.ascontiguousarray(rows.T)
+            squares = np.square(columns)
             for own_id, query in zip(*_matrix(asked), strict=True):
-                best, scores = search(columns, ids, query, own_id, k)
+                best, scores = search(columns, squares, ids, query, own_id, k)
                 found += zip([own_id] * len(best), best, scores, strict=True)
         return pa.table([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], names=["query_id", "vec_id", "score"])
 

@@ -20,7 +20,7 @@ from starmart.llm.mixing import mix, quotas, repeat_documents, route
 from starmart.llm.packing import pack
 from starmart.llm.sharding import shard
 from starmart.llm.token_files import read_token_files, sequence, write_token_files
-from starmart.llm.top_k import top_k
+from starmart.llm.top_k import search, top_k
 from starmart.llm.url_rules import judge_urls
 from starmart.session import work_dir
 
@@ -138,16 +138,16 @@ def test_packing_keeps_every_id_once(docs, plain):
 
 def test_token_files_round_trip(spark, docs, plain):
     encode, path = TextEncoder(VOCABULARY).encode, work_dir(spark, "tokens")
-    write_token_files(docs, path, VOCABULARY, length=64)
+    write_token_files(docs, path, VOCABULARY, length=16)  # the longest text fills more than two batches
     start, expected = 0, []
     for i in sorted(plain):
         ids = encode(plain[i]) + b"\1\0\0\0"
         expected.append((i, start, len(ids) // 4, zlib.crc32(ids)))
         start += len(ids) // 4
     assert sorted(map(tuple, read_token_files(spark, path).collect())) == expected
-    first = spark.read.parquet(f"{path}/contents").orderBy("part").first()["name"]
-    ids = np.concatenate([sequence(path, first, k) for k in range(3)])
-    assert ids.tolist() == np.frombuffer(b"".join(encode(plain[i]) + b"\1\0\0\0" for i in sorted(plain)[:200]), "<u4")[: len(ids)].tolist()
+    files = spark.read.parquet(f"{path}/contents").orderBy("part").collect()
+    ids = np.concatenate([sequence(path, f["name"], k) for f in files for k in range(-(-f["n_tokens"] // 16))])
+    assert ids.tolist() == np.frombuffer(b"".join(encode(plain[i]) + b"\1\0\0\0" for i in sorted(plain)), "<u4").tolist()
     none = work_dir(spark, "tokens")
     write_token_files(empty(docs), none, VOCABULARY)
     assert read_token_files(spark, none).count() == 0
@@ -266,6 +266,26 @@ def test_top_k_equals_brute_force(spark, monkeypatch, blocks):
     assert top_k(frame.where("false"), F.lit(True)).count() == 0
 
 
+def test_search_drops_candidates_early():
+    """Counts the products of values: the bound has to save most of them where a few vectors lie close to the query."""
+    rng = np.random.default_rng(3)
+    rows = np.floor(1024 * rng.normal(size=(2000, 64)) * 0.9 ** np.arange(64)).astype(np.int64)
+    used = 0
+
+    class Counted(np.ndarray):
+        def __getitem__(self, at):
+            nonlocal used
+            got = np.asarray(self)[at]
+            used += got.size
+            return got
+
+    ids, scores = search(rows.T.copy().view(Counted), np.square(rows.T), np.arange(2000), rows[7], 7, 10)
+    full = rows @ rows[7]
+    expected = [i for i in np.lexsort((np.arange(2000), -full)) if i != 7][:10]
+    assert ids.tolist() == expected and scores.tolist() == full[expected].tolist()
+    assert used < rows.size / 2
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.Example.com", "/en/", "allow"), ("net", "/ab", "block"), ("net", None, "block")],
