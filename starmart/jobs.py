@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from starmart import sinks, sources
 from starmart.operators.lookup import checked_small
 from starmart.plans import fleet, history, legacy, models, network, profiles, quality, refresh, reports, sketches, star
-from starmart.schemas import LANDING_SCHEMA, LEGACY_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from starmart.schemas import LANDING_SCHEMA, LEGACY_SCHEMA, PICKUP, TRIP_COLUMNS, TRIP_SCHEMA
 from starmart.session import work_dir
+from starmart.sinks.fact_files import write_by_time_and_zone
 from starmart.streaming import landing_watch, late, streams
 from starmart.tables import TripTables
 
@@ -98,6 +99,14 @@ def fact_table(spark: SparkSession, root: str) -> DataFrame:
     return star.fact_table(star.keyed_trips(_t(spark, root).trips()))
 
 
+def fact_table_by_time_and_zone(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table stored in files of neighbouring zones and times, and the file that holds each trip."""
+    path = work_dir(spark, "facts")
+    star.fact_table(star.keyed_trips(_t(spark, root).trips()), PICKUP).write.parquet(f"{path}/keyed")
+    write_by_time_and_zone(spark.read.parquet(f"{path}/keyed"), f"{path}/placed")
+    return spark.read.parquet(f"{path}/placed").select("trip_id", PICKUP, "pickup_location_id", "file_id")
+
+
 def surrogate_key_join(spark: SparkSession, root: str) -> DataFrame:
     """The fact table through explicit joins: keyed trips to the calendar dimension on the
     surrogate key and to the four code and zone dimensions on their codes, null matching null."""
@@ -405,6 +414,11 @@ def shared_ride_potential(spark: SparkSession, root: str) -> DataFrame:
     return fleet.shared_ride_potential(_t(spark, root).trips())
 
 
+def smallest_fleet(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest taxis that could have served all trips without driving empty, and where they start and end."""
+    return fleet.smallest_fleet(_t(spark, root).trips())
+
+
 def zone_usage_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Pickup zones in groups of similar use over the week, to plan supply for each kind of zone."""
     return profiles.zone_usage_profiles(_t(spark, root).trips())

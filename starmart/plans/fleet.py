@@ -1,6 +1,6 @@
-"""How the fleet is used: taxis on the road, queues at airports, trips that could share a taxi.
+"""How the fleet is used: taxis on the road or needed, queues at airports, trips that could share a taxi.
 
-All three reduce trips to counts by moment or time slot first, so a busy zone
+All of them reduce trips to counts by moment or time slot first, so a busy zone
 or hour costs no more than the number of its moments.
 """
 
@@ -107,3 +107,31 @@ def shared_ride_potential(trips: DataFrame, max_gap_minutes: int = 10) -> DataFr
     return runs.groupBy(F.col("PULocationID").alias("pickup_location_id")).agg(
         F.sum("trips").alias("trips"), F.sum(F.floor(F.col("trips") / 2)).alias("shared_rides")
     )
+
+
+def smallest_fleet(trips: DataFrame) -> DataFrame:
+    """Fewest taxis that can serve all trips if each waits where it dropped its last passenger, by zone.
+
+    A taxi that stands in a zone takes any trip that starts there later or at
+    that moment. So a zone has to be given as many taxis as its pickups ever
+    exceed its drop-offs, and with these every pickup finds one. Zones don't
+    depend on each other. The largest excess is searched within each day and
+    then over days, so no task orders more than the moments of one zone's day.
+    Trips without both zones, or that don't end after they start, are left out.
+    """
+    t = survivors(trips).where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull() & (F.col(DROPOFF) > F.col(PICKUP)))
+    pickup = F.struct(F.col("PULocationID").alias("location_id"), wallclock_micros(F.col(PICKUP)).alias("at"), F.lit(1).alias("pickup"))
+    dropoff = F.struct(F.col("DOLocationID").alias("location_id"), wallclock_micros(F.col(DROPOFF)).alias("at"), F.lit(0).alias("pickup"))
+    moments = t.select(F.inline(F.array(pickup, dropoff))).groupBy("location_id", "at").agg(
+        F.sum("pickup").alias("pickups"), F.sum(1 - F.col("pickup")).alias("dropoffs"))
+    excess = F.col("pickups") - F.col("dropoffs")
+
+    day = ["location_id", "day"]
+    in_day = Window.partitionBy(*day).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    days = moments.withColumn("day", _start_of(F.col("at"), DAY)).withColumn("running", F.sum(excess).over(in_day))
+    days = days.groupBy(*day).agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.max("running").alias("most"))
+    earlier = Window.partitionBy("location_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    most = F.coalesce(F.sum(excess).over(earlier), F.lit(0)) + F.col("most")
+    zones = days.withColumn("most", most).groupBy("location_id").agg(
+        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.greatest(F.max("most"), F.lit(0)).alias("taxis_starting"))
+    return zones.withColumn("taxis_ending", F.col("taxis_starting") - excess)

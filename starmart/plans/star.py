@@ -108,14 +108,14 @@ def dropoff_location_dim(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def fact_table(keyed: DataFrame) -> DataFrame:
-    """The fact table as a projection of the keyed trips.
+def fact_table(keyed: DataFrame, *others: str) -> DataFrame:
+    """The fact table as a projection of the keyed trips, followed by ``others`` of their columns.
 
     Every dimension is derived from the same trips and is unique on its key,
     so joining to it would only copy the key; the projection gives the same
     rows without five joins.
     """
-    return keyed.select(*[_fact_expr(c) for c in FACT_COLUMNS])
+    return keyed.select(*[_fact_expr(c) for c in FACT_COLUMNS], *others)
 
 
 def fact_table_joined(keyed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
