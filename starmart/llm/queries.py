@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.encoding import vocabulary
-from starmart.llm.merkle import likeness, merkle_tree, phrases, with_next
+from starmart.llm.merkle import fingerprint, likeness, with_next
 from starmart.llm.mixing import mix
 from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.odd_sketches import similar_groups
@@ -114,24 +114,20 @@ def _last_quarter_replaced(text: Column, following: Column) -> Column:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Merkle roots of every document before and after an edit, and how alike the trees are.
+    """Merkle fingerprints of every document before and after an edit, and how alike they are.
 
     The edit replaces the last quarter of a text with the beginning of the
     next document's. The next document is compared as well, as an unrelated text.
     """
     docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(docs.withColumn("phrases", phrases(F.col("text"))), ["text", "phrases"])
+    docs = with_next(docs.withColumn("fingerprint", fingerprint(F.col("text"))), ["text", "fingerprint"])
     docs = docs.withColumn("edited", _last_quarter_replaced(F.col("text"), F.col("next_text")))
-    docs = docs.select(
-        "*", merkle_tree(F.col("text"))["root"].alias("fingerprint"), merkle_tree(F.col("edited"))["root"].alias("edited_fingerprint"),
-        merkle_tree(F.col("next_text"))["root"].alias("next_fingerprint"), phrases(F.col("edited")).alias("edited_phrases"),
-    )
-    own = F.col("fingerprint"), F.col("phrases")
+    docs = docs.withColumn("edited_fingerprint", fingerprint(F.col("edited")))
     return docs.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint",
-        likeness(*own, F.col("edited_fingerprint"), F.col("edited_phrases")).alias("near_edited"),
-        likeness(*own, F.col("next_fingerprint"), F.col("next_phrases")).alias("near_next"),
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
 
 

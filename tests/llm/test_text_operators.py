@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import near_duplicates as near
 from starmart.llm.encoding import TextEncoder, vocabulary
-from starmart.llm.merkle import changed_paragraphs, likeness, merkle_tree, phrases, with_next
+from starmart.llm.merkle import changed_paragraphs, fingerprint, likeness, merkle_tree, with_next
 from starmart.llm.mixing import mix, quotas, repeat_documents, route
 from starmart.llm.packing import pack
 from starmart.llm.sharding import shard
@@ -169,14 +169,14 @@ def test_shards_are_even_and_numbered(spark, docs, plain):
 
 
 def test_next_row_and_merkle_tree(docs, plain):
-    rows = {r["doc_id"]: r["next_text"] for r in with_next(docs, ["text"]).collect()}
+    clashing = docs.withColumns({"range": F.lit(1), "ahead": F.lit(2)})
+    rows = {r["doc_id"]: r["next_text"] for r in with_next(clashing, ["text"]).collect()}
     order = sorted(plain)
     assert rows == {i: plain[order[(k + 1) % len(order)]] for k, i in enumerate(order)}
     edit = F.regexp_replace(F.coalesce("text", F.lit("")), "tower", "spire")
     trees = docs.select("text", edit.alias("edited"), merkle_tree(F.col("text")).alias("a"), merkle_tree(edit).alias("b"),
-                        phrases(F.col("text")).alias("pa"), phrases(edit).alias("pb"))
-    trees = trees.select("*", changed_paragraphs(F.col("a"), F.col("b")).alias("changed"),
-                         likeness(F.col("a.root"), F.col("pa"), F.col("b.root"), F.col("pb")).alias("near"))
+                        likeness(fingerprint(F.col("text")), fingerprint(edit)).alias("near"))
+    trees = trees.select("*", changed_paragraphs(F.col("a"), F.col("b")).alias("changed"))
     for r in trees.collect():
         lines = [(r["text"] or "").split("\n"), r["edited"].split("\n")]
         assert r["changed"] == [i for i, (a, b) in enumerate(zip(*lines, strict=True)) if a != b]
@@ -191,12 +191,20 @@ def test_next_row_and_merkle_tree(docs, plain):
 def test_likeness_weighs_every_part_by_its_size(spark, text):
     kept = text[: len(text) * 3 // 4]
     rows = spark.createDataFrame([(text, kept + "".join(f" {i}?" for i in range(len(text)))[: len(text) - len(kept)])], "a string, b string")
-    a, b = F.col("a"), F.col("b")
-    near = rows.select(likeness(F.md5("a"), phrases(a), F.md5("b"), phrases(b)), likeness(F.md5("a"), phrases(a), F.lit(""), phrases(F.lit("other"))))
+    near = rows.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))), likeness(fingerprint(F.col("a")), fingerprint(F.lit("other"))))
     edited, unrelated = near.first()
     assert edited == pytest.approx(0.75, abs=0.05) and unrelated == 0
 
 
+def test_one_inserted_word_costs_little(spark):
+    rng = random.Random(4)
+    made = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(400)), "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(400)),
+            "the river walks slowly " * 100]
+    rows = spark.createDataFrame([(t, t[:at] + new + t[at:]) for t in made for at, new in [(0, "鳥 "), (len(t) // 2, " new ")]], "a string, b string")
+    for r in rows.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("near")).collect():
+        assert 0.93 < r["near"] < 1
+
+
 def test_mix_meets_its_targets(docs):
     given = docs.withColumn("sources", F.array("source"))
     mixed = mix(given, [5, 2, 1]).collect()
