@@ -11,6 +11,7 @@ progress table, so a restarted run skips them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,64 +118,49 @@ def backfill(
     history_path: str,
     progress_path: str,
     quarantine_path: str | None = None,
-    chunk_months: int = 12,
+    at_once: int = 4,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Loads every listed month of both layouts into the history, resumable.
 
-    Months already in the progress table are skipped. The rest are loaded in
-    chunks of ``chunk_months``: each chunk is conformed, quarantined,
-    deduplicated and keyed per month, written with dynamic partition
-    overwrite (unreadable legacy rows go to ``quarantine_path``, also by
-    month), and then recorded in the progress table with its counts. A
-    stop between the write and the record only makes the next run rewrite
-    the same partitions. ``stop_after`` ends the run after that many chunks
-    (to exercise a restart). Returns the progress table:
-    ``(file_month, rows_read, rows_quarantined, trips_loaded)``.
+    Months already in the progress table are skipped. Each other month is
+    conformed, deduplicated and keyed, written to its own partition
+    (unreadable legacy rows go to ``quarantine_path``, also by month), and then
+    recorded in the progress table with its counts. A stop between the write
+    and the record only makes the next run rewrite that month. Months don't
+    depend on each other, so ``at_once`` of them are loaded side by side.
+    ``stop_after`` ends the run after that many months (to exercise a restart).
+    Returns the progress table: ``(file_month, rows_read, rows_quarantined, trips_loaded)``.
     """
     months = [(r["file_month"], r["layout"]) for r in backfill_months(listing).orderBy("file_month").collect()]
     done = set()
     if exists(spark, progress_path):
         done = {r["file_month"] for r in spark.read.parquet(progress_path).select("file_month").collect()}
-    pending = [m for m in months if m[0] not in done]
-    chunks = [pending[i : i + chunk_months] for i in range(0, len(pending), chunk_months)]
-    for n, chunk in enumerate(chunks):
-        if stop_after is not None and n >= stop_after:
-            break
-        cur = [m for m, lay in chunk if lay == "current"]
-        old = [m for m, lay in chunk if lay == "legacy"]
-        parts, stats = [], []
-        if cur:
-            t = trips.where(F.col("file_month").isin(cur))
-            parts.append(t)
-            stats.append(t.groupBy("file_month").agg(F.count(F.lit(1)).alias("rows_read")).withColumn("rows_quarantined", F.lit(0).cast("long")))
-        if old:
-            raw = legacy.where(F.col("file_month").isin(old))
-            conformed, quarantine = conform_legacy_trips(raw)
-            parts.append(conformed)
+
+    def write(rows: DataFrame, path: str, month: str) -> str:
+        folder = f"{path}/file_month={month}"
+        rows.drop("file_month").write.mode("overwrite").parquet(folder)
+        return folder
+
+    def load(month: str, layout: str) -> None:
+        delivered = (trips if layout == "current" else legacy).where(F.col("file_month") == month)
+        data, quarantined = delivered, 0
+        if layout == "legacy":
+            data, quarantine = conform_legacy_trips(delivered)
+            quarantined = quarantine.count()
             if quarantine_path is not None:
-                write_months(quarantine, quarantine_path)
-            q = quarantine.groupBy("file_month").agg(F.count(F.lit(1)).alias("rows_quarantined"))
-            r = raw.groupBy("file_month").agg(F.count(F.lit(1)).alias("rows_read"))
-            stats.append(r.join(q, "file_month", "left").select("file_month", "rows_read", F.coalesce("rows_quarantined", F.lit(0)).cast("long").alias("rows_quarantined")))
-        data = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        keyed = month_keyed(data.select(*TRIP_COLUMNS))
-        write_months(keyed.select(*TRIP_COLUMNS[1:], "trip_id", ORDER_COL), history_path)
-        loaded = (
-            spark.read.parquet(history_path)
-            .where(F.col("file_month").isin([m for m, _ in chunk]))
-            .groupBy("file_month")
-            .agg(F.count(F.lit(1)).alias("trips_loaded"))
-        )
-        st = stats[0] if len(stats) == 1 else stats[0].unionByName(stats[1])
-        # A listed month without records counts as loaded, too.
-        listed = spark.createDataFrame([(m,) for m, _ in chunk], "file_month string")
-        counts = ["rows_read", "rows_quarantined", "trips_loaded"]
-        record = listed.join(st, "file_month", "left").join(loaded, "file_month", "left").select(
-            "file_month", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]
-        )
-        record.write.mode("append").parquet(progress_path)
-    return spark.read.parquet(progress_path) if exists(spark, progress_path) else None
+                write(quarantine, quarantine_path, month)
+        keyed = month_keyed(data.select(*TRIP_COLUMNS)).select(*TRIP_COLUMNS[1:], "trip_id", ORDER_COL)
+        loaded = spark.read.parquet(write(keyed, history_path, month)).count()
+        counts = [(delivered.count(), quarantined, loaded)]
+        write(spark.createDataFrame(counts, "rows_read long, rows_quarantined long, trips_loaded long").coalesce(1), progress_path, month)
+
+    pending = [m for m in months if m[0] not in done][:stop_after]
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(lambda m: load(*m), pending))
+    if not exists(spark, progress_path):
+        return None
+    return spark.read.parquet(progress_path).select("file_month", "rows_read", "rows_quarantined", "trips_loaded")
 
 
 def cumulative_zone_dim(current: DataFrame, legacy_conformed: DataFrame, zones: DataFrame) -> DataFrame:

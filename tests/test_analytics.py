@@ -165,9 +165,11 @@ def test_backfill_resumes_to_same_result(spark, sf0001):
     t = TripTables(spark, sf0001)
     base = tempfile.mkdtemp()
     args = (spark, t.landing(), t.trips(), t.legacy())
-    history.backfill(*args, f"{base}/a/h", f"{base}/a/p", chunk_months=10, stop_after=2)
-    resumed = history.backfill(*args, f"{base}/a/h", f"{base}/a/p", chunk_months=10)
-    straight = history.backfill(*args, f"{base}/b/h", f"{base}/b/p", chunk_months=50)
+    history.backfill(*args, f"{base}/a/h", f"{base}/a/p", stop_after=5)
+    first = {r["file_month"] for r in spark.read.parquet(f"{base}/a/p").collect()}
+    assert len(first) == 5  # each month is recorded by itself
+    resumed = history.backfill(*args, f"{base}/a/h", f"{base}/a/p")
+    straight = history.backfill(*args, f"{base}/b/h", f"{base}/b/p", at_once=8)
     assert _sorted(resumed) == _sorted(straight)
     assert _sorted(spark.read.parquet(f"{base}/a/h")) == _sorted(spark.read.parquet(f"{base}/b/h"))
 
