@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import Bounds, order_bounds, with_bucket
+from starmart.operators.keys import order_cuts, with_bucket
 
 
-def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str, bounds: Bounds | None = None) -> DataFrame:
+def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str, cuts: list[int] | None = None) -> DataFrame:
     """Adds ``out_col``: the largest non-null ``value_col`` among rows with a smaller ``order_col``."""
-    tagged = with_bucket(df, order_col, bounds if bounds is not None else order_bounds(df, order_col))
+    tagged = with_bucket(df, order_col, cuts if cuts is not None else order_cuts(df, order_col))
     per_bucket = tagged.groupBy("__bucket").agg(F.max(value_col).alias("__bmax"))
     before = per_bucket.select(
         F.col("__bucket").alias("__b"),

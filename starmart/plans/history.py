@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import dense_row_id, order_bounds
+from starmart.operators.keys import dense_row_id, order_cuts
 from starmart.operators.lookup import checked_small
 from starmart.plans.star import survivors
 from starmart.schemas import LEGACY_FILE_PATTERN, MONTHLY_FILE_PATTERN, ORDER_COL, TRIP_COLUMNS
@@ -27,11 +27,11 @@ from starmart.storage import exists
 HISTORY_COLUMNS = ["file_month", "trip_id", "src_pos", "pickup_location_id", "payment_type_id", "total_amount"]
 
 
-def month_keyed(trips: DataFrame, bounds=None) -> DataFrame:
+def month_keyed(trips: DataFrame, cuts: list[int] | None = None) -> DataFrame:
     """Distinct trips of every month with ``trip_id`` numbered 0 to n-1 within the month."""
-    if bounds is None:
-        bounds = order_bounds(trips, ORDER_COL)
-    return dense_row_id(survivors(trips), ORDER_COL, "trip_id", bounds, partition_cols=["file_month"])
+    if cuts is None:
+        cuts = order_cuts(trips, ORDER_COL)
+    return dense_row_id(survivors(trips), ORDER_COL, "trip_id", cuts, partition_cols=["file_month"])
 
 
 def history_rows(keyed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from starmart.functions.codes import decode_codes
 from starmart.operators.dedup import dedup_rows
 from starmart.operators.dimensions import code_dimension, datetime_dimension, lookup_dimension
 from starmart.operators.facts import resolve_keys
-from starmart.operators.keys import dense_row_id, order_bounds
+from starmart.operators.keys import dense_row_id, order_cuts
 from starmart.operators.lookup import checked_small
 from starmart.schemas import DROPOFF, ORDER_COL, PAYMENT_TYPE_NAMES, PICKUP, RATE_CODE_NAMES
 
@@ -57,11 +57,11 @@ def survivors(trips: DataFrame) -> DataFrame:
     return dedup_rows(trips, ORDER_COL)
 
 
-def keyed_trips(trips: DataFrame, bounds=None) -> DataFrame:
+def keyed_trips(trips: DataFrame, cuts: list[int] | None = None) -> DataFrame:
     """Distinct trips with ``trip_id``, the number of distinct trips landed before."""
-    if bounds is None:
-        bounds = order_bounds(trips, ORDER_COL)
-    return dense_row_id(survivors(trips), ORDER_COL, TRIP_ID, bounds)
+    if cuts is None:
+        cuts = order_cuts(trips, ORDER_COL)
+    return dense_row_id(survivors(trips), ORDER_COL, TRIP_ID, cuts)
 
 
 def trip_ids(trips: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ A target is either a path (``format`` plus ``save``), a catalog table name
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,25 +56,25 @@ def publish_tables(
 ) -> DataFrame:
     """Publishes ``tables`` (name -> frame, in order) into ``namespace`` and reports row counts.
 
-    The namespace is created when absent. Every table is first written whole
-    under a staging name; only when all writes have succeeded is each one
-    swapped in (drop, then rename), in the given order, so a failed build
-    leaves the published tables as they were. Tables of the namespace not in
-    ``tables`` are untouched. Returns ``(table_name, row_count)`` counted by
-    reading each published table back.
+    The namespace is created when absent. Every publication writes its tables
+    whole under names of their own; only when all of them are written is each
+    published name, a view, pointed at its new table, in the given order. One
+    change in the catalog does that, so a stop at any moment leaves every name readable. Names
+    not in ``tables`` are untouched, and earlier tables stay until someone
+    removes them. Returns ``(table_name, row_count)`` counted by reading each
+    published name back.
     """
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{loc}")
-    staged = []
+    run = uuid.uuid4().hex[:12]
     for name, df in tables.items():
-        stage = f"{namespace}.{name}__staging"
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(stage)}")
-        df.write.format(fmt).mode("overwrite").saveAsTable(stage)
-        staged.append((name, stage))
-    for name, stage in staged:
-        final = f"{namespace}.{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(final)}")
-        spark.sql(f"ALTER TABLE {_quote(stage)} RENAME TO {_quote(final)}")
+        df.write.format(fmt).saveAsTable(f"{namespace}.{name}__{run}")
+    for name in tables:
+        final, written = _quote(f"{namespace}.{name}"), _quote(f"{namespace}.{name}__{run}")
+        if spark.catalog.tableExists(f"{namespace}.{name}") and spark.catalog.getTable(f"{namespace}.{name}").tableType != "VIEW":
+            # A table that was not published this way makes room once and is kept.
+            spark.sql(f"ALTER TABLE {final} RENAME TO {_quote(f'{namespace}.{name}__before_{run}')}")
+        spark.sql(f"CREATE OR REPLACE VIEW {final} AS SELECT * FROM {written}")
     return published_counts(spark, namespace, list(tables))
 
 

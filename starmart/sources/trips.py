@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,10 @@ def _strict_timestamp(c: Column) -> Column:
     )
 
 
+def _place() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("__path"), F.col("_metadata.row_index").alias("__row")]
+
+
 def with_landing_order(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
     """Adds ``order_col`` from the position of each row in its file, when absent.
 
@@ -61,22 +67,49 @@ def with_landing_order(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
     row = F.col("_metadata.row_index")
     if len(df.inputFiles()) == 1:
         return df.select(row.alias(order_col), "*")
-    with_meta = df.select("*", F.col("_metadata.file_path").alias("__path"), row.alias("__row"))
-    counts = with_meta.groupBy("__path").agg((F.max("__row") + 1).alias("__n"))
+    return _number_through_files(df.select("*", *_place()), order_col)
+
+
+def _number_through_files(df: DataFrame, order_col: str) -> DataFrame:
+    """Replaces the ``__path`` and ``__row`` of each record by its position among the records of all files."""
+    counts = df.groupBy("__path").agg((F.max("__row") + 1).alias("__n"))
     before = Window.orderBy("__path").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("__path", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
-    out = with_meta.join(checked_small(starts), "__path")
-    return out.select((F.col("__start") + F.col("__row")).alias(order_col), *[F.col(f"`{c}`") for c in df.columns])
+    rest = [F.col(f"`{c}`") for c in df.columns if c not in ("__path", "__row", order_col)]
+    return df.join(checked_small(starts), "__path").select((F.col("__start") + F.col("__row")).alias(order_col), *rest)
+
+
+def _by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The files at ``path`` in as few frames as their layouts allow: one, unless a column differs in type."""
+    one = spark.read.parquet(path)
+    files = one.inputFiles()
+    if len(files) == 1:
+        return [one]
+    try:
+        return [spark.read.option("mergeSchema", True).parquet(path)]
+    except Exception as error:  # Spark has no Python class of its own for this failure
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    layouts: dict[str, list[str]] = {}
+    for file in sorted(files):
+        layouts.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    return [spark.read.parquet(*same) for same in layouts.values()]
 
 
 def scan_trip_records(spark: SparkSession, path: str, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
     """Every row and column of the trip files at ``path``, typed as ``schema``.
 
     Repeats and nulls are kept. Landing order is taken from the ``src_pos``
-    column when the files carry it, else from the file and row position.
+    column when the files carry it, else from the file and row position. Files
+    of one folder may differ in their columns and types; a column that only some have is
+    null for the others.
     """
-    raw = spark.read.parquet(path)
-    has_order = any(c.lower() == ORDER_COL for c in raw.columns)
-    if not has_order:
-        raw = with_landing_order(raw)
-    return conform_to_schema(raw, schema)
+    frames = _by_layout(spark, path)
+    if len(frames) == 1:
+        raw = frames[0]
+        has_order = any(c.lower() == ORDER_COL for c in raw.columns)
+        return conform_to_schema(raw if has_order else with_landing_order(raw), schema)
+    has_order = all(any(c.lower() == ORDER_COL for c in raw.columns) for raw in frames)
+    typed = [conform_to_schema(raw if has_order else raw.select("*", *_place()), schema) for raw in frames]
+    records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), typed)
+    return records if has_order else _number_through_files(records, ORDER_COL)

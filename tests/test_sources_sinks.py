@@ -142,6 +142,47 @@ def test_failed_build_leaves_published_tables(spark):
     assert spark.table(f"{ns}.a").count() == 4
 
 
+def test_a_stop_between_two_tables_leaves_both_readable(spark, monkeypatch):
+    ns = "pub_stop_ns"
+    sinks.publish_tables(spark, {"a": spark.range(4).toDF("v"), "b": spark.range(4).toDF("v")}, ns, location=f"{tempfile.mkdtemp()}/wh")
+    run, done = type(spark).sql, []
+
+    def stops_at_the_second_switch(self, text, *args, **kwargs):
+        if "REPLACE VIEW" in text:
+            done.append(text)
+            if len(done) == 2:
+                raise KeyboardInterrupt
+        return run(self, text, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", stops_at_the_second_switch)
+    with pytest.raises(KeyboardInterrupt):
+        sinks.publish_tables(spark, {"a": spark.range(9).toDF("w"), "b": spark.range(9).toDF("w")}, ns)
+    assert spark.table(f"{ns}.a").columns == ["w"] and spark.table(f"{ns}.a").count() == 9
+    assert spark.table(f"{ns}.b").columns == ["v"] and spark.table(f"{ns}.b").count() == 4
+
+
+def test_a_plain_table_gives_way_to_a_published_one(spark):
+    ns = "pub_plain_ns"
+    spark.sql(f"CREATE DATABASE {ns} LOCATION '{tempfile.mkdtemp()}/wh'")
+    spark.range(2).toDF("old").write.saveAsTable(f"{ns}.a")
+    assert [r.row_count for r in sinks.publish_tables(spark, {"a": spark.range(3).toDF("v")}, ns).collect()] == [3]
+    assert spark.table(f"{ns}.a").columns == ["v"]
+
+
+def test_files_of_one_folder_may_differ_in_types_and_columns(spark):
+    from starmart.sources.trips import scan_trip_records
+
+    folder = tempfile.mkdtemp()
+    whole = spark.createDataFrame([(1, 2), (2, None)], "VendorID int, passenger_count long")
+    floating = spark.createDataFrame([(3, 4.0, "x"), (4, float("nan"), None)], "VendorID int, passenger_count double, cbd string")
+    whole.coalesce(1).write.parquet(f"{folder}/2024-01")
+    floating.coalesce(1).write.parquet(f"{folder}/2024-02")
+    whole.coalesce(1).write.parquet(f"{folder}/2024-03")
+    got = scan_trip_records(spark, f"{folder}/*").orderBy("src_pos").select("src_pos", "VendorID", "passenger_count", "cbd")
+    rows = [(0, 1, 2, None), (1, 2, None, None), (2, 3, 4, "x"), (3, 4, None, None), (4, 1, 2, None), (5, 2, None, None)]
+    assert [tuple(r) for r in got.collect()] == rows
+
+
 def test_landing_order_from_file_and_row_position(spark):
     from starmart.sources.trips import scan_trip_records
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import dense_row_id
+from starmart.operators.keys import dense_row_id, order_cuts, with_bucket
 from starmart.operators.lookup import checked_small
 from starmart.plans import star
 from starmart.schemas import TRIP_SCHEMA, ZONE_SCHEMA
@@ -195,3 +195,15 @@ def test_sort_nulls_last(spark):
 
     df = spark.createDataFrame([(None,), (3,), (1,)], "k int")
     assert [r.k for r in sort_nulls_last(df, "k").collect()] == [1, 3, None]
+
+
+def test_a_far_off_position_does_not_crowd_the_others_into_one_bucket(spark):
+    near = spark.range(200_000).select(F.col("id").alias("pos"))
+    df = near.unionByName(spark.createDataFrame([(10**15,), (-(10**12),)], "pos long"))
+    cuts = order_cuts(df, "pos")
+    buckets = with_bucket(df, "pos", cuts).groupBy("__bucket").agg(F.count("*").alias("n"), F.min("pos").alias("lo"), F.max("pos").alias("hi"))
+    rows = buckets.orderBy("__bucket").collect()
+    assert max(r.n for r in rows) <= 1024
+    assert all(a.hi < b.lo for a, b in zip(rows, rows[1:]))
+    ids = dense_row_id(df, "pos", "rid", cuts).where("rid <> CASE WHEN pos < 0 THEN 0 WHEN pos > 1000000 THEN 200001 ELSE pos + 1 END")
+    assert ids.isEmpty()
