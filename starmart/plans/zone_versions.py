@@ -29,14 +29,14 @@ def load_zone_delivery(spark: SparkSession, warehouse: str, zones: DataFrame, mo
         latest = stored.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
         if latest is not None and latest > month:
             raise ValueError(f"the delivery of {month} comes after that of {latest}")
+        # An earlier delivery for this month is taken back: what it began goes, and what it ended is open again.
+        stored = stored.where(F.col("valid_from") < month).withColumn("valid_to", F.nullif("valid_to", F.lit(month)))
         names = list(ATTRIBUTES.values())
         joined = stored.where("valid_to IS NULL").join(delivered, F.col("location_id") == F.col("id"), "full_outer")
         same = F.col("location_id").isNotNull() & F.col("id").isNotNull() & F.struct(*names).eqNullSafe(F.col("now"))
         ended = F.struct("location_id", "valid_from", F.when(~same, month).alias("valid_to"), *names)
         rows = F.array(F.when(F.col("location_id").isNotNull(), ended), F.when(F.col("id").isNotNull() & ~same, begun))
         changed = joined.select(F.inline(F.filter(rows, lambda row: row.isNotNull())))
-        # What began this month and is already replaced was never valid.
-        changed = changed.where("valid_to IS NULL OR valid_from < valid_to")
         versions = stored.where("valid_to IS NOT NULL").unionByName(changed)
     publish_to_warehouse(spark, {TABLE: versions}, warehouse)
     return read_published(spark, warehouse, TABLE)

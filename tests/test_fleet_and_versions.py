@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from collections import Counter
 
 import numpy as np
@@ -127,3 +128,19 @@ def test_both_quantile_forms_agree(spark):
     qs = {"low": 0.01, "half": 0.5, "high": 0.9, "all": 1.0}
     forms = [sorted(map(str, form(df, ["g"], "v", qs).collect())) for form in (reports.exact_quantiles, reports.exact_quantiles_by_range)]
     assert forms[0] == forms[1] and len(forms[0]) == 2
+
+
+def test_a_corrected_zone_delivery_replaces_the_first_one_of_its_month(spark):
+    def load(month, *rows):
+        zones = spark.createDataFrame(rows, "LocationID int, Borough string, Zone string, service_zone string")
+        versions = load_zone_delivery(spark, warehouse, zones, month)
+        return sorted((r.location_id, r.valid_from, r.valid_to, r.zone) for r in versions.collect())
+
+    warehouse = tempfile.mkdtemp()
+    one, two, renamed = (1, "Q", "a", None), (2, "Q", "b", None), (2, "Q", "c", None)
+    load("2023-01", one, two)
+    # The first delivery of March lacks zone 1 and renames zone 2; the corrected one does neither.
+    assert load("2023-03", renamed) == [(1, "2023-01", "2023-03", "a"), (2, "2023-01", "2023-03", "b"), (2, "2023-03", None, "c")]
+    unchanged = [(1, "2023-01", None, "a"), (2, "2023-01", None, "b")]
+    assert load("2023-03", one, two) == unchanged
+    assert load("2023-03", one, two) == unchanged
