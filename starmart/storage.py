@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    place, system = _folder(spark, path)
+    return system.getFileStatus(place).isDirectory()
+
+
 def names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders directly in ``path``, sorted."""
     folder, system = _folder(spark, path)

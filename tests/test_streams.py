@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart.operators.dedup import dedup_rows
 from starmart.plans import reports, star
 from starmart.schemas import LEGACY_SCHEMA, TRIP_COLUMNS
@@ -176,3 +177,14 @@ def test_copies_in_falling_order_across_a_restart(spark, sf0001):
     assert {r["src_pos"] for r in distinct.collect()} == expected == {r["src_pos"] for r in fact.collect()}
     assert ids[0] == ids[1] == ids[2] == {r["datetime_id"] for r in spark.read.parquet(f"{out}/star/datetime_dim").collect()}
     assert "rate_code_name" in spark.read.parquet(f"{out}/star/rate_code_dim").columns
+
+
+@pytest.mark.parametrize("job", ["stream_borough_revenue"])
+def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, job):
+    """A table of several files gives the same rows as one file."""
+    root = tempfile.mkdtemp()
+    for name in ("trip_records", "trip_records_legacy", "taxi_zones", "landing_files"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    got, want = (getattr(jobs, job)(spark, tables) for tables in (root, sf0001))
+    rows = _rows(got, got.columns)
+    assert rows and rows == _rows(want, got.columns)
