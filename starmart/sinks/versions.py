@@ -30,22 +30,25 @@ def _digests(rows: DataFrame) -> DataFrame:
     return rows.groupBy(_BLOCK).agg(F.count(F.lit(1)).alias("rows"), *sums)
 
 
-def publish_version(table: DataFrame, key: str, path: str, like: str | None = None, block_rows: int = BLOCK_ROWS) -> None:
+def publish_version(table: DataFrame, key: str, path: str, like: str | None = None, block_rows: int = BLOCK_ROWS,
+                    ordered: bool = False) -> None:
     """Stores ``table`` in the new folder ``path``.
 
     ``key`` is a whole number, unique and never null. Publications are compared block by block, so
-    a later one takes its blocks from an earlier one, whose folder is ``like``.
+    a later one takes its blocks from an earlier one, whose folder is ``like``. When the files of ``table`` follow one
+    another in order of ``key``, ``ordered`` saves dealing its rows out by block.
     """
     spark = table.sparkSession
     if like is None:
-        rows, low, high = table.agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
-        blocks = min(BLOCKS, rows // block_rows + 8)
-        low, width = (low, (high - low) // blocks + 1) if rows else (0, 1)
+        n, low, high = table.agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
+        blocks = min(BLOCKS, n // block_rows + 8)
+        low, width = (low, (high - low) // blocks + 1) if n else (0, 1)
     else:
         low, width, _ = _layout(spark, like)
     # Keys beyond the range of the first publication get further blocks, and the last one takes the rest.
     block = F.least(F.greatest(F.expr(f"(`{key}` - {low}L) div {width}L"), F.lit(0)), F.lit(BLOCKS - 1)).cast("int")
-    table.withColumn(_BLOCK, block).repartition(_BLOCK).write.partitionBy(_BLOCK).parquet(f"{path}/rows")
+    rows = table.withColumn(_BLOCK, block)
+    (rows if ordered else rows.repartition(_BLOCK)).write.partitionBy(_BLOCK).parquet(f"{path}/rows")
     layout = spark.createDataFrame([(low, width, table.schema.json())], "low long, width long, columns string")
     layout.coalesce(1).write.parquet(f"{path}/layout")
     _digests(_rows(spark, path)).coalesce(1).write.parquet(f"{path}/digests")

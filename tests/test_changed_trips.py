@@ -73,6 +73,14 @@ def test_changes_between_publications(spark):
     assert Counter(r["change"] for r in version_changes(spark, "id", f"{path}/4", f"{path}/1").collect()) == {"added": len(rows)}
 
 
+def test_a_table_in_key_order_is_published_the_same(spark):
+    path = work_dir(spark, "publications")
+    rows = spark.range(2000).withColumn("n", F.col("id") % 7)
+    publish_version(rows.orderBy(F.rand(1)), "id", f"{path}/1", block_rows=100)
+    publish_version(rows, "id", f"{path}/2", like=f"{path}/1", ordered=True)
+    assert spark.read.parquet(f"{path}/2/rows").count() == 2000 and changed_blocks(spark, f"{path}/1", f"{path}/2") == []
+
+
 def test_report_follows_corrections(spark):
     rng = random.Random(2)
     store = work_dir(spark, "report")
