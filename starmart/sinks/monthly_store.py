@@ -9,6 +9,7 @@ stay until someone removes them. One writer works at a time.
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,11 +77,14 @@ def compact_months(spark: SparkSession, store: str, target_mb: int = 128) -> Dat
     after = before
     # Merged files can be smaller than their parts together, and then fewer are enough.
     while wide := {m: -(-r["bytes"] // target) for m, r in after.items() if too_many(r["files"], r["bytes"])}:
-        parts = spark.createDataFrame(list(wide.items()), f"{MONTH} string, parts long")
+        # Each file is written by a task of its own, so no task reads several months.
+        starts = [0, *accumulate(wide.values())]
+        parts = spark.createDataFrame([(m, n, start) for (m, n), start in zip(wide.items(), starts)], f"{MONTH} string, parts long, start long")
         rows = read_months(spark, store, list(wide))
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        rows = rows.withColumn("__place", place).join(F.broadcast(parts), MONTH).withColumn("__part", F.pmod("__place", "parts"))
-        merged = _write(spark, store, rows.repartition(sum(wide.values()), MONTH, "__part").drop("__place", "__part", "parts"))
+        rows = rows.withColumn("__place", place).join(F.broadcast(parts), MONTH)
+        task = (F.col("start") + F.pmod("__place", "parts")).cast("int")
+        merged = _write(spark, store, rows.repartitionById(starts[-1], task).drop("__place", "parts", "start"))
         _publish(spark, store, [f for f in _folders(spark, store) if f[0] not in wide] + merged)
         after = {r[MONTH]: r for r in month_files(spark, store).collect()}
     rows = [(m, r["records"], before[m]["files"], r["files"]) for m, r in sorted(after.items())]

@@ -121,6 +121,17 @@ def test_merging_files_keeps_every_record(spark, monkeypatch):
     assert {r["files_after"] for r in monthly_store.compact_months(spark, store).collect()} == {1} and stored() == before
 
 
+def test_each_merged_file_has_a_task_of_its_own(spark):
+    store = work_dir(spark, "history")
+    rows = spark.range(240).select(F.format_string("2023-%02d", F.col("id") % 12 + 1).alias("file_month"), "id")
+    for part in range(2):
+        monthly_store.append_months(spark, store, rows.where(F.col("id") % 24 >= 12 if part else F.col("id") % 24 < 12))
+    monthly_store.compact_months(spark, store)
+    # A file's name begins with the number of the task that wrote it.
+    task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    assert monthly_store.read_months(spark, store).select(task).distinct().count() == 12
+
+
 def test_both_quantile_forms_agree(spark):
     rng = np.random.default_rng(6)
     values = [("a" if i % 3 else None, float(v)) for i, v in enumerate([*rng.normal(0, 50, 900), *[7.0] * 100, -0.5, 1e12])]
