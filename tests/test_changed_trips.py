@@ -15,6 +15,7 @@ from starmart.plans.near_repeats import near_repeated_trips
 from starmart.schemas import DROPOFF, PICKUP
 from starmart.session import work_dir
 from starmart.sinks.versions import changed_blocks, publish_version, version_changes
+from starmart.tables import TripTables
 
 START = dt.datetime(2024, 3, 10, 1, 59, 50)
 TRIPS = (
@@ -81,6 +82,13 @@ def test_a_table_in_key_order_is_published_the_same(spark):
     assert spark.read.parquet(f"{path}/2/rows").count() == 2000 and changed_blocks(spark, f"{path}/1", f"{path}/2") == []
 
 
+def test_near_repeats_shuffle_the_compared_trips_once(spark, sf0001):
+    found = near_repeated_trips(TripTables(spark, sf0001).trips())
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan.split("Initial Plan")[0]
+
+
 def test_report_follows_corrections(spark):
     rng = random.Random(2)
     store = work_dir(spark, "report")
