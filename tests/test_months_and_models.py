@@ -142,3 +142,15 @@ def test_planted_fare_errors_rank_highest(spark, sf0001):
     scored = models.fare_anomaly_scores(trips(spark, rows), TripTables(spark, sf0001).zones()).orderBy(F.desc("score")).collect()
     assert {r["src_pos"] for r in scored[:2]} == {50, 150}
     assert next(r["score"] for r in scored if r["src_pos"] == 0) < 5
+
+
+def test_learning_is_dealt_out_by_the_number_of_trips(spark, monkeypatch):
+    class Seen:
+        def fit(self, train):
+            return train.rdd.getNumPartitions(), sorted(r["n"] for r in train.collect())
+
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(models, "_gbt", lambda *_: Seen())
+    frame = spark.range(500).select(F.col("id").alias("src_pos"), F.col("id").alias("n"), F.lit(1.0).alias("label"))
+    parts, rows = models._fit(frame, frame, ["n"], "label", "predicted")
+    assert parts >= 50 and rows == list(range(500))
