@@ -179,7 +179,10 @@ def test_copies_in_falling_order_across_a_restart(spark, sf0001):
     assert "rate_code_name" in spark.read.parquet(f"{out}/star/rate_code_dim").columns
 
 
-@pytest.mark.parametrize("job", ["stream_borough_revenue", "stream_dedup_trips", "stream_quarantine_legacy", "stream_star_ingest", "stream_zone_hourly_counts", "stream_late_records", "watch_landing_folder"])
+@pytest.mark.parametrize("job", [
+    "stream_borough_revenue", "stream_dedup_trips", "stream_quarantine_legacy", "stream_star_ingest", "stream_zone_hourly_counts",
+    "stream_late_records", "watch_landing_folder",
+])
 def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, job):
     """A table of several files gives the same rows as one file."""
     root = tempfile.mkdtemp()
