@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from starmart.operators import dependencies
 from starmart.operators.dependencies import column_dependencies
 from starmart.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from starmart.streaming.refund_alerts import refund_alerts, stream_refund_alerts
@@ -101,3 +102,25 @@ def test_dependencies_of_small_tables(spark):
     assert column_dependencies(empty).count() == 0
     one = spark.createDataFrame([(None, "x")], "a int, b string")
     assert {tuple(r) for r in column_dependencies(one).collect()} == {("", "a", 1), ("", "b", 1)}
+
+
+@pytest.mark.parametrize("sent_whole", [0, 1000])
+def test_all_rows_are_grouped_only_by_sets_that_parts_leave_open(spark, monkeypatch, sent_whole):
+    rng = random.Random(5)
+    rows = [(a, rng.randrange(9), rng.randrange(9), a // 3, rng.randrange(9)) for a in (rng.randrange(9) for _ in range(3000))]
+    # One record breaks a rule that all others keep.
+    rows.append((0, 0, 0, 2, 0))
+    grouped = []
+    count = dependencies._determined
+
+    def counted(part, n_rows, sets, *seed):
+        grouped.extend([n_rows] * len(sets))
+        return count(part, n_rows, sets, *seed)
+
+    monkeypatch.setattr(dependencies, "_determined", counted)
+    monkeypatch.setattr(dependencies, "FIRST_PART", 100)
+    monkeypatch.setattr(dependencies, "SENT_WHOLE", sent_whole)
+    names = ["a", "b", "c", "third", "d"]
+    got = column_dependencies(spark.createDataFrame(rows, "a int, b int, c int, third int, d int"))
+    assert {tuple(r) for r in got.collect()} == _brute_force(rows, names)
+    assert grouped.count(len(rows)) < len(grouped) / 2
