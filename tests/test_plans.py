@@ -27,3 +27,17 @@ def test_scan_prunes_columns_for_a_small_report(spark, sf0001):
 def test_month_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(jobs.scan_latest_month(spark, sf0001))
     assert "PushedFilters: [IsNotNull(file_month), EqualTo(file_month,2023-06)]" in plan
+
+
+def _assert_copies_meet_before_they_are_grouped(df):
+    plan = _plan(df).splitlines()
+    shuffles = [i for i, line in enumerate(plan) if "Exchange" in line and "REPARTITION_BY_NUM" in line]
+    assert shuffles
+    for i in shuffles:
+        scan = next(j for j in range(i, len(plan)) if "FileScan parquet" in plan[j])
+        assert not any("Aggregate" in line for line in plan[i:scan])
+
+
+@pytest.mark.parametrize("name", ["fare_model"])
+def test_copies_meet_in_one_partition_before_they_are_grouped(spark, sf0001, name):
+    _assert_copies_meet_before_they_are_grouped(getattr(jobs, name)(spark, sf0001))

@@ -207,3 +207,10 @@ def test_a_far_off_position_does_not_crowd_the_others_into_one_bucket(spark):
     assert all(a.hi < b.lo for a, b in zip(rows, rows[1:]))
     ids = dense_row_id(df, "pos", "rid", cuts).where("rid <> CASE WHEN pos < 0 THEN 0 WHEN pos > 1000000 THEN 200001 ELSE pos + 1 END")
     assert ids.isEmpty()
+
+
+def test_zeros_of_either_sign_and_nan_are_equal_between_copies(spark):
+    fares = [0.0, -0.0, float("nan"), float("nan")] * 5
+    rows = [_trip(i, T0, T1, 1, 1, 2, 1, 1.0)[:12] + (fare, *[0.0] * 8) for i, fare in enumerate(fares)]
+    kept = star.survivors(spark.createDataFrame(rows, TRIP_SCHEMA).repartition(7))
+    assert sorted(r.src_pos for r in kept.collect()) == [0, 2]
