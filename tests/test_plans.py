@@ -38,6 +38,8 @@ def _assert_copies_meet_before_they_are_grouped(df):
         assert not any("Aggregate" in line for line in plan[i:scan])
 
 
-@pytest.mark.parametrize("name", ["fare_model", "sample_trips_by_month", "dedup_trips"])
+@pytest.mark.parametrize("name", [
+    "fare_model", "sample_trips_by_month", "dedup_trips", "trip_duration_model",
+])
 def test_copies_meet_in_one_partition_before_they_are_grouped(spark, sf0001, name):
     _assert_copies_meet_before_they_are_grouped(getattr(jobs, name)(spark, sf0001))
