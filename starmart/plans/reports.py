@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import minutes_between, month_number, month_text, truncate_hour, weekday_monday0
 from starmart.functions.codes import decode_codes
 from starmart.functions.money import MONEY, money, money_sum
+from starmart.operators.dedup import group_copies, shuffle_partitions
 from starmart.operators.lookup import checked_small
 from starmart.operators.sessions import gap_sessions
 from starmart.plans.star import survivors
@@ -81,7 +82,8 @@ def daily_revenue(trips: DataFrame) -> DataFrame:
 
 def dedup_with_copies(trips: DataFrame) -> DataFrame:
     """Distinct trips with ``copies``, the number of records of each (one shuffle for both)."""
-    return trips.groupBy(*[c for c in trips.columns if c != ORDER_COL]).agg(F.min(ORDER_COL).alias(ORDER_COL), F.count(F.lit(1)).alias("copies"))
+    keys = [c for c in trips.columns if c != ORDER_COL]
+    return group_copies(trips, keys, shuffle_partitions(trips)).agg(F.min(ORDER_COL).alias(ORDER_COL), F.count(F.lit(1)).alias("copies"))
 
 
 def monthly_summary(trips: DataFrame) -> DataFrame:
