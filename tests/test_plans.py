@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
+from starmart.plans import history
 
 
 def _plan(df) -> str:
@@ -44,3 +45,7 @@ def _assert_copies_meet_before_they_are_grouped(df):
 ])
 def test_copies_meet_in_one_partition_before_they_are_grouped(spark, sf0001, name):
     _assert_copies_meet_before_they_are_grouped(getattr(jobs, name)(spark, sf0001))
+
+
+def test_copies_within_a_month_meet_in_one_partition_before_they_are_grouped(spark, sf0001):
+    _assert_copies_meet_before_they_are_grouped(history.month_keyed(jobs.scan_trip_records(spark, sf0001)))
