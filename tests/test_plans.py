@@ -42,7 +42,7 @@ def _assert_copies_meet_before_they_are_grouped(df):
 @pytest.mark.parametrize("name", [
     "fare_model", "sample_trips_by_month", "dedup_trips", "trip_duration_model",
     "validate_trip_records", "vendor_data_quality", "shared_ride_potential", "midnight_crossing_trips",
-    "trip_duration_stats",
+    "trip_duration_stats", "vendor_share_by_month",
 ])
 def test_copies_meet_in_one_partition_before_they_are_grouped(spark, sf0001, name):
     _assert_copies_meet_before_they_are_grouped(getattr(jobs, name)(spark, sf0001))
