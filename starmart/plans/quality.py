@@ -58,7 +58,7 @@ def validate_trip_records(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     Row rules are counted in one aggregate over the records joined to the
     zone ids; repeated records are the records minus the distinct trips, from
-    the same partial aggregate as the deduplication.
+    the same aggregate as the deduplication.
     """
     t, conds = _flagged(trips, zones)
     row_counts = t.agg(*[F.count(F.when(c, F.lit(1))).alias(n) for n, c in conds.items()])
