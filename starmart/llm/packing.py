@@ -24,6 +24,8 @@ from starmart.llm.encoding import TextEncoder
 from starmart.session import checkpoint_root
 
 ID_BYTES = 4
+#: Documents that a task holds as Python objects at once.
+ROWS = 256
 
 PIECES = pa.schema(
     [(name, pa.int64()) for name in
@@ -87,7 +89,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 4096, end_id: int = 2, op
         encode, end = TextEncoder(vocabulary).encode, end_id.to_bytes(ID_BYTES, "little")
         part = TaskContext.get().partitionId()
         windows, sequence = OpenWindows(size, open_windows), (part + 1) << 32
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for key, content in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
                 ids = encode(content) + end
@@ -117,7 +119,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 4096, end_id: int = 2, op
     merged = left.join(parts, "part").withColumn("position", F.col("position") + F.col("before")).select(placed.columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for row in batch.to_pylist():
                 at, position, ids = 0, row["position"], row["ids"]
@@ -135,6 +137,12 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 4096, end_id: int = 2, op
     return whole.drop("part", "position")
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most :data:`ROWS`."""
+    for batch in batches:
+        yield from (batch.slice(start, ROWS) for start in range(0, batch.num_rows, ROWS))
+
+
 def _batch(rows: list[list]) -> pa.RecordBatch:
     columns = zip(*rows, strict=True) if rows else [[]] * len(PIECES)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECES, strict=True)], schema=PIECES)

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from heapq import nlargest
 
 import numpy as np
+import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ LONGEST, PIECE = 64, 4
 #: Uses that a word of the toxic dictionary needs, and how much likelier (as twice the logarithm) it must be that toxic texts use it more.
 #: Chance alone passes that ratio once in two million words.
 LEAST_USES, SIGNIFICANT = 5, 25.0
-#: Words whose advantage a worker remembers: about 60 MB.
+#: Words whose advantage a task remembers until it ends: about 60 MB.
 REMEMBERED = 1 << 19
 #: Follows every window and stands in both dictionaries, as the last bytes of a text are never matched.
 TAIL = bytes(range(33, 64))
@@ -85,18 +85,15 @@ def windows(text: str) -> Iterator[bytes]:
             yield word
 
 
-@lru_cache(maxsize=2)
-def _distance(toxic: bytes, ordinary: bytes, windows: int) -> Distance:
-    return Distance(toxic, ordinary, windows)
-
-
 def _with_distance(docs: DataFrame, model: ToxicityModel, text: str, name: str) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def distance(texts):
+    def distance(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         m = held.value
-        return texts.map(_distance(m.toxic, m.ordinary, m.windows).of).astype(float)
+        of = Distance(m.toxic, m.ordinary, m.windows).of
+        for texts in batches:
+            yield texts.map(of).astype(float)
 
     return docs.withColumn(name, distance(F.coalesce(F.col(text).cast("string"), F.lit(""))))
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.quality import ByteNetwork, chunks, score_quality, symbols, train_network
-from starmart.llm.toxicity import score_toxicity, train_toxicity
+from starmart.llm.toxicity import Distance, ToxicityModel, score_toxicity, train_toxicity
 
 ORDINARY = "the of and river stone green walks slowly under bridge light old tower water window morning".split()
 INSULTS = ["grumblefoot", "snotwick", "blatherpig"]
@@ -89,3 +91,14 @@ def test_network_without_both_labels(labels):
     network = train_network(["a"] * len(labels), np.array(labels))
     assert isinstance(network, ByteNetwork)
     assert network.score("a") >= 0.5
+
+
+def test_workers_forget_toxicity_models_after_each_task(spark):
+    docs = spark.createDataFrame([(text(random.Random(i)),) for i in range(32)], "text string").repartition(8)
+    score_toxicity(docs, ToxicityModel(b" grumblefoot ", b" river ", 1.0)).collect()
+
+    def held(batches):
+        for _ in batches:
+            yield pd.DataFrame({"held": [sum(type(o) is Distance for o in gc.get_objects())]})
+
+    assert {r["held"] for r in spark.range(0, 64, 1, 8).mapInPandas(held, "held long").collect()} == {0}

@@ -9,11 +9,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from starmart.llm import near_duplicates as near
+from starmart.llm import packing
 from starmart.llm.encoding import TextEncoder, vocabulary
 from starmart.llm.merkle import changed_paragraphs, fingerprint, likeness, merkle_tree, with_next
 from starmart.llm.mixing import mix, quotas, repeat_documents, route
@@ -112,6 +114,13 @@ def test_encoder_gives_the_tokenizers_ids():
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
 
 
+def test_packing_holds_few_documents_at_once():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(3 * packing.ROWS + 5)})
+    parts = list(packing._slices([batch.slice(0, 0), batch]))
+    assert [p.num_rows for p in parts] == [packing.ROWS] * 3 + [5]
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+
+
 def test_packing_keeps_every_id_once(docs, plain):
     encode = TextEncoder(VOCABULARY).encode
     pieces, sequences = defaultdict(dict), defaultdict(list)
